@@ -76,15 +76,21 @@ _SIMPLE_ESCAPES = {
 _TOKEN_PATTERN = r'\\x[0-9A-Fa-f]{1,2}|\\[bfnrtv"\\]|[^\\]+'
 
 
-def line_fields(line: Column) -> Column:
-    """ARRAY<STRING> of the 13 raw groups of ``line``; size 13 exactly when it parses."""
+def raw_groups(line: Column) -> Column:
+    """ARRAY<STRING>: the 13 raw groups of a line that matches, a 1-element array
+    (or NULL) for one that does not. Select it once and pass the column to
+    ``line_fields`` so the pattern is not evaluated twice."""
     fast = F.split(F.regexp_replace(line, F.lit(LINE_PATTERN), F.lit(_REPLACEMENT)), _SEP, -1)
     slow = F.when(
         line.rlike(LINE_PATTERN),
         F.array(*[F.regexp_extract(line, LINE_PATTERN, i) for i in range(1, 14)]),
     )
-    fields = F.when(F.instr(line, _SEP) > 0, slow).otherwise(fast)
-    return F.when(F.size(fields) == 13, fields)
+    return F.when(F.instr(line, _SEP) > 0, slow).otherwise(fast)
+
+
+def line_fields(groups: Column) -> Column:
+    """The 13 raw groups of a matching line, NULL for a line that does not match."""
+    return F.when(F.size(groups) == 13, groups)
 
 
 def decode_escapes(body: Column) -> Column:

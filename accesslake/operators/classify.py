@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from accesslake import model as M
 from accesslake.functions.checks import first_error, request_time
-from accesslake.functions.parse import line_fields, parsed_columns, parses
+from accesslake.functions.parse import line_fields, parsed_columns, parses, raw_groups
 
 PARSED_FIELDS = (
     "virtual_host",
@@ -37,7 +37,8 @@ TEXT_FIELDS = M.LINE_ENTITY_TYPES
 def parse(lines: DataFrame) -> DataFrame:
     """Add the parsed fields, ``path_raw`` and ``parse_ok`` to every row of ``lines``."""
     keep = [c for c in lines.columns]
-    df = lines.select(*keep, line_fields(F.col("line")).alias("_fields"))
+    df = lines.select(*keep, raw_groups(F.col("line")).alias("_groups"))
+    df = df.select(*keep, line_fields(F.col("_groups")).alias("_fields"))
     df = df.select(*keep, "_fields", *parsed_columns(F.col("_fields")))
     ok = parses(F.col("_fields"), [F.col(c) for c in ("request_time_us", "status", "size", "duration_us")])
     return df.withColumn("parse_ok", ok).drop("_fields")

@@ -19,6 +19,8 @@ only on the input and the committed dictionary, hands out the same ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +71,8 @@ def _bad_line_candidates(staged: DataFrame) -> DataFrame:
 
 def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None = None,
                  batch: int | None = None, skip_known: bool = True, hostname_column: str | None = None,
-                 changes: DataFrame | None = None, replay: bool = False) -> dict:
+                 changes: DataFrame | None = None, replay: bool = False,
+                 before_commit: Callable[[int], None] | None = None) -> dict:
     """Ingest already de-duplicated ``lines`` (line_no, host, received_at, line) as one batch.
 
     ``skip_known`` drops line numbers an earlier committed batch already took
@@ -77,7 +80,9 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
     column that already holds the host entity id (retried lines keep their
     original host). ``changes`` are further entry versions (id, type, value,
     detail, deleted) that commit together with the batch. ``replay`` counts the
-    lines as replayed rather than read. Returns the batch's counters.
+    lines as replayed rather than read. ``before_commit`` is called with the
+    batch id once all data is written, just before the commit. Returns the
+    batch's counters.
     """
     b = store.next_batch() if batch is None else batch
     if store.is_committed(b):
@@ -179,6 +184,8 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
     if replay:
         stats["lines_replayed"] = stats["lines_read"]
         stats["lines_read"] = 0
+    if before_commit is not None:
+        before_commit(b)
     store.commit(b, "ingest", base_id + sum(kinds.values()), stats)
     return stats
 

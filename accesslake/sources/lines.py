@@ -47,17 +47,16 @@ def read_text_lines(spark: SparkSession, path: str, host: str) -> DataFrame:
     )
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
-    """``log_lines`` Parquet files of ``folder`` as an unbounded stream.
+def stream_lines(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
+    """Parquet files of log-line rows arriving under ``path``, as an unbounded stream.
 
     ``max_files`` bounds how many new files one micro-batch takes; with a
     processing-time trigger the stream also flushes when no new file arrives,
-    so a batch closes on size or on idle time.
+    so a micro-batch closes on size or on idle time. Blank lines are dropped.
     """
-    schema = read_table(spark, folder, "log_lines").schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(folder.rstrip("/"))
+        .parquet(path)
         .where(has_text(F.col("line")))
     )
