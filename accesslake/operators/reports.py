@@ -16,7 +16,8 @@ from accesslake.functions.jsonfields import json_string
 from accesslake.operators.view import dimension, with_texts
 from accesslake.functions.inet import inet_text
 
-_SERVER_ERROR = F.col("status").between(500, 599)
+def _server_error():
+    return F.col("status").between(500, 599)
 
 
 def _text_of(agg: DataFrame, entities: DataFrame, column: str) -> DataFrame:
@@ -36,7 +37,7 @@ def daily_requests_by_vhost(facts: DataFrame, entities: DataFrame) -> DataFrame:
     per_id = facts.groupBy(F.to_date("request_time").alias("request_date"), "virtual_host").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("size").alias("bytes"),
-        F.count_if(_SERVER_ERROR).alias("server_errors"),
+        F.count_if(_server_error()).alias("server_errors"),
     )
     named = _text_of(per_id, entities, "virtual_host")
     return named.groupBy("request_date", "virtual_host").agg(
@@ -102,7 +103,7 @@ def slow_requests(facts: DataFrame, entities: DataFrame, min_duration_us: int =
 
 def error_paths(facts: DataFrame, entities: DataFrame) -> DataFrame:
     per_id = facts.groupBy("virtual_host", "path").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(_SERVER_ERROR).alias("server_errors"))
+        F.count(F.lit(1)).alias("requests"), F.count_if(_server_error()).alias("server_errors"))
     named = _text_of(_text_of(per_id, entities, "virtual_host"), entities, "path")
     out = named.groupBy("virtual_host", "path").agg(
         F.sum("requests").alias("requests"), F.sum("server_errors").alias("server_errors"))

@@ -51,6 +51,7 @@ text_bad AS (
          regexp_matches(hex(bytes), '^(..)*00')) AS bad
   FROM decoded GROUP BY line_no
 )
+SELECT line_no, error IS NULL AS insertable, error FROM (
 SELECT p.line_no,
   CASE
     WHEN coalesce(tb.bad, false) OR contains(p.g.vh, chr(0)) THEN 'invalid_text'
@@ -78,3 +79,4 @@ SELECT p.line_no,
     WHEN p.dur > 9223372036854775807 THEN 'duration_out_of_range'
   END AS error
 FROM parsed p LEFT JOIN text_bad tb USING (line_no)
+)
