@@ -8,7 +8,7 @@ the RFC 5952 shortest lower-case form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|0?[1-9][0-9]|0{0,2}[0-9])"
@@ -50,79 +50,62 @@ def is_inet(addr: Column) -> Column:
     return F.coalesce(addr.rlike(INET_PATTERN), F.lit(False))
 
 
-def _ipv6_text(addr: Column) -> Column:
-    """RFC 5952 text of an IPv6 address given without prefix."""
-    a = F.lower(addr)
-    has_v4 = F.instr(a, ".") > 0
-    o = [F.regexp_extract(a, r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$", i).cast("int") for i in range(1, 5)]
-    v4_as_hex = F.concat(
-        F.regexp_replace(a, r"[0-9.]+$", ""),
-        F.lower(F.hex(o[0] * 256 + o[1])),
-        F.lit(":"),
-        F.lower(F.hex(o[2] * 256 + o[3])),
-    )
-    a = F.when(has_v4, v4_as_hex).otherwise(a)
-    halves = F.split(a, "::", 2)
-
-    def groups_of(part: Column) -> Column:
-        return F.when(part == "", F.array().cast("array<string>")).otherwise(F.split(part, ":"))
-
-    left = groups_of(halves.getItem(0))
-    right = groups_of(F.try_element_at(halves, F.lit(2)))
-    expanded = F.concat(left, F.array_repeat(F.lit("0"), 8 - F.size(left) - F.size(right)), right)
-    groups = F.when(F.size(halves) == 2, expanded).otherwise(F.split(a, ":"))
-    vals = F.transform(groups, lambda g: F.conv(g, 16, 10).cast("int"))
-    hexes = F.transform(vals, lambda v: F.lower(F.hex(v)))
-
-    # longest run of zero groups, the first one on a tie
-    def step(acc: Column, i: Column) -> Column:
-        zero = F.element_at(vals, i + 1) == 0
-        cur_start = F.when(acc["cl"] == 0, i).otherwise(acc["cs"])
-        cur_len = acc["cl"] + 1
-        better = cur_len > acc["bl"]
-        return F.when(
-            zero,
-            F.struct(
-                F.when(better, cur_start).otherwise(acc["bs"]).alias("bs"),
-                F.greatest(cur_len, acc["bl"]).alias("bl"),
-                cur_start.alias("cs"),
-                cur_len.alias("cl"),
-            ),
-        ).otherwise(
-            F.struct(acc["bs"].alias("bs"), acc["bl"].alias("bl"), F.lit(-1).alias("cs"), F.lit(0).alias("cl"))
-        )
-
-    init = F.struct(F.lit(-1).alias("bs"), F.lit(0).alias("bl"), F.lit(-1).alias("cs"), F.lit(0).alias("cl"))
-    run = F.aggregate(F.sequence(F.lit(0), F.lit(7)), init, step)
-    bs, bl = run["bs"], run["bl"]
-    compressed = F.concat(
-        F.array_join(F.slice(hexes, F.lit(1), bs), ":"),
-        F.lit("::"),
-        F.array_join(F.slice(hexes, bs + bl + 1, F.greatest(F.lit(0), 8 - bs - bl)), ":"),
-    )
-    text = F.when(bl >= 2, compressed).otherwise(F.array_join(hexes, ":"))
-    mapped = (bs == 0) & (bl == 5) & (F.element_at(vals, 6) == 65535)
-    dotted = F.concat_ws(
-        ".",
-        *[
-            (F.element_at(vals, 7) / 256).cast("int").cast("string"),
-            (F.element_at(vals, 7) % 256).cast("string"),
-            (F.element_at(vals, 8) / 256).cast("int").cast("string"),
-            (F.element_at(vals, 8) % 256).cast("string"),
-        ],
-    )
-    return F.when(mapped, F.concat(F.lit("::ffff:"), dotted)).otherwise(text)
-
-
-def inet_text(addr: Column) -> Column:
-    """Display form of a stored address: ``a.b.c.d/32``, or RFC 5952 IPv6 text with
-    ``/128``; an address that already carries a prefix keeps it."""
-    base = F.regexp_extract(addr, r"^([^/]*)", 1)
-    prefix = F.regexp_extract(addr, r"/(.*)$", 1)
-    is_v6 = F.instr(base, ":") > 0
-    shown = F.when(is_v6, _ipv6_text(base)).otherwise(base)
-    default_prefix = F.when(is_v6, F.lit("128")).otherwise(F.lit("32"))
-    return F.when(
-        addr.isNotNull(),
-        F.concat(shown, F.lit("/"), F.when(prefix != "", prefix).otherwise(default_prefix)),
-    )
+def _group_count(part: Column) -> Column:
+    """Number of ':'-separated groups in ``part`` ('' has none)."""
+    return F.when(part == "", F.lit(0)).otherwise(F.length(part) - F.length(F.regexp_replace(part, ":", "")) + 1)
+
+
+def with_inet_text(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add column ``target``: the display form of address column ``source``.
+
+    ``a.b.c.d/32``, or RFC 5952 IPv6 text with ``/128``; an address that
+    already carries a prefix keeps it. Each step is its own projection over
+    plain string functions, so the work stays in generated code and no step
+    repeats another's: the IPv6 address is expanded to eight groups, leading
+    zeros are dropped, and the first of the longest runs of two or more zero
+    groups becomes '::'.
+    """
+    c = F.col
+    t = f"_{target}"
+    out = df.withColumn(f"{t}_a", F.lower(F.substring_index(c(source), "/", 1)))
+    out = out.withColumn(f"{t}_p", F.when(F.instr(c(source), "/") > 0, F.substring_index(c(source), "/", -1))
+                         .otherwise(F.lit("")))
+    a = c(f"{t}_a")
+    octets = [F.regexp_extract(a, r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$", i).cast("int") for i in range(1, 5)]
+    v4_as_hex = F.concat(F.regexp_replace(a, r"[0-9.]+$", ""), F.lower(F.hex(octets[0] * 256 + octets[1])),
+                         F.lit(":"), F.lower(F.hex(octets[2] * 256 + octets[3])))
+    is_v6 = F.instr(a, ":") > 0
+    out = out.withColumn(f"{t}_h", F.when(is_v6 & (F.instr(a, ".") > 0), v4_as_hex).when(is_v6, a))
+    h = c(f"{t}_h")
+    left, right = F.substring_index(h, "::", 1), F.substring_index(h, "::", -1)
+    out = out.withColumn(f"{t}_m", F.when(F.instr(h, "::") > 0, F.lit(8) - _group_count(left) - _group_count(right)))
+    m = c(f"{t}_m")
+    zeros = F.substring(F.repeat(F.lit("0:"), m), 1, m * 2 - 1)
+    expanded = F.concat_ws(":", F.when(left != "", left), zeros, F.when(right != "", right))
+    full = F.when(m.isNotNull(), expanded).otherwise(h)
+    out = out.withColumn(f"{t}_s", F.regexp_replace(full, r"(^|:)0+([0-9a-f])", "$1$2"))
+    short = c(f"{t}_s")
+    out = out.withColumn(f"{t}_w", F.concat(F.lit(":"), short, F.lit(":")))
+    w = c(f"{t}_w")
+    runs = [":" + ":".join(["0"] * k) + ":" for k in range(8, 1, -1)]
+    out = out.withColumn(f"{t}_r", F.coalesce(*[F.when(F.instr(w, r) > 0, F.lit(r)) for r in runs]))
+    r = c(f"{t}_r")
+    at = F.instr(w, r)
+    cut = F.concat(F.substring(w, 1, at - 1), F.lit("::"), F.substring(w, at + F.length(r), 1 << 30))
+    out = out.withColumn(f"{t}_q", F.when(r.isNotNull(), cut).otherwise(w))
+    q = c(f"{t}_q")
+    no_head = F.when(q.startswith("::"), q).otherwise(F.substring(q, 2, 1 << 30))
+    out = out.withColumn(f"{t}_n", no_head)
+    n = c(f"{t}_n")
+    text = F.when(n.endswith("::"), n).otherwise(F.regexp_replace(n, r":$", ""))
+    # IPv4-mapped addresses keep the dotted form of their last 32 bits
+    mapped_re = r"^0:0:0:0:0:ffff:([0-9a-f]+):([0-9a-f]+)$"
+    hi = F.conv(F.regexp_extract(short, mapped_re, 1), 16, 10).cast("int")
+    lo = F.conv(F.regexp_extract(short, mapped_re, 2), 16, 10).cast("int")
+    dotted = F.concat_ws(".", (hi / 256).cast("int").cast("string"), (hi % 256).cast("string"),
+                         (lo / 256).cast("int").cast("string"), (lo % 256).cast("string"))
+    v6 = F.when(short.rlike(mapped_re), F.concat(F.lit("::ffff:"), dotted)).otherwise(text)
+    shown = F.when(h.isNull(), a).otherwise(v6)
+    prefix = F.when(c(f"{t}_p") != "", c(f"{t}_p")).when(h.isNull(), F.lit("32")).otherwise(F.lit("128"))
+    out = out.withColumn(target, F.when(c(source).isNotNull(), F.concat(shown, F.lit("/"), prefix)))
+    return out.drop(*[f"{t}_{x}" for x in "aphmswrqn"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accesslake.functions.jsonfields import json_string
 from accesslake.operators.view import dimension, with_texts
-from accesslake.functions.inet import inet_text
+from accesslake.functions.inet import with_inet_text
 
 def _server_error():
     return F.col("status").between(500, 599)
@@ -94,9 +94,10 @@ def bytes_by_content_type(facts: DataFrame, entities: DataFrame) -> DataFrame:
 
 def slow_requests(facts: DataFrame, entities: DataFrame, min_duration_us: int = 10_000_000) -> DataFrame:
     slow = facts.where(F.col("duration_us") >= min_duration_us)
-    out = with_texts(slow, entities, ("hostname", "virtual_host", "path", "query_string"))
+    out = with_inet_text(with_texts(slow, entities, ("hostname", "virtual_host", "path", "query_string")),
+                         "remoteip", "_remoteip_text")
     return out.select(
-        "hostname", "virtual_host", inet_text(F.col("remoteip")).alias("remoteip"), "request_time",
+        "hostname", "virtual_host", F.col("_remoteip_text").alias("remoteip"), "request_time",
         "method", "path", "query_string", "status", "duration_us",
     )
 
@@ -120,9 +121,9 @@ def query_string_search(facts: DataFrame, entities: DataFrame, needle: str) -> D
         F.contains(F.lower(F.col("query_string")), F.lit(needle.lower())))
     f = facts.withColumnRenamed("query_string", "query_string_id")
     hits = f.join(qs, f["query_string_id"] == qs["_query_string_key"], "inner").drop("_query_string_key")
-    out = with_texts(hits, entities, ("virtual_host", "path"))
+    out = with_inet_text(with_texts(hits, entities, ("virtual_host", "path")), "remoteip", "_remoteip_text")
     return out.select(
-        "request_time", "virtual_host", inet_text(F.col("remoteip")).alias("remoteip"), "path",
+        "request_time", "virtual_host", F.col("_remoteip_text").alias("remoteip"), "path",
         "query_string", "status",
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslake import model as M
-from accesslake.functions.inet import inet_text
+from accesslake.functions.inet import with_inet_text
 
 VIEW_COLUMNS = (
     "hostname_id",
@@ -65,5 +65,5 @@ def with_texts(facts: DataFrame, entities: DataFrame, dims: Iterable[str] = ALL_
 
 def access_log_view(facts: DataFrame, entities: DataFrame) -> DataFrame:
     """All 21 view columns, one row per fact row (repeats kept)."""
-    out = with_texts(facts, entities).withColumn("remoteip", inet_text(F.col("remoteip")))
-    return out.select(*VIEW_COLUMNS)
+    out = with_inet_text(with_texts(facts, entities), "remoteip", "_remoteip_text")
+    return out.drop("remoteip").withColumnRenamed("_remoteip_text", "remoteip").select(*VIEW_COLUMNS)

@@ -84,6 +84,7 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
     batch id once all data is written, just before the commit. Returns the
     batch's counters.
     """
+    spark = store.spark
     b = store.next_batch() if batch is None else batch
     if store.is_committed(b):
         return next((c.stats for c in store.commits() if c.batch == b), {})
@@ -115,7 +116,11 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
         .unionByName(bad.select("type", "value", "first_line_no"))
         .groupBy("type", "value").agg(F.min("first_line_no").alias("first_line_no"))
     )
-    fresh = assign_ids(new_entities(candidates, snapshot), base_id)
+    # new values with their ids, written once: the details below and the
+    # entity write both read them, and the ranking must not run twice
+    ids_path = store.path("staging_ids", b)
+    assign_ids(new_entities(candidates, snapshot), base_id).write.mode("overwrite").parquet(ids_path)
+    fresh = spark.read.parquet(ids_path)
 
     # detail of the new entries: host facts, or where and why a line was rejected
     host_ids = snapshot.where(F.col("type") == M.HOST_TYPE).select("value", "id").unionByName(

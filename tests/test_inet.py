@@ -1,12 +1,9 @@
 """Display form of stored client addresses."""
 
-import pytest
-from pyspark.sql import functions as F
+from accesslake.functions.inet import with_inet_text
 
-from accesslake.functions.inet import inet_text
 
-
-@pytest.mark.parametrize("addr,shown", [
+CASES = [
     ("10.0.0.1", "10.0.0.1/32"),
     ("10.0.0.0/8", "10.0.0.0/8"),
     ("2001:db8::1", "2001:db8::1/128"),
@@ -20,7 +17,13 @@ from accesslake.functions.inet import inet_text
     ("::ffff:1.2.3.4", "::ffff:1.2.3.4/128"),
     ("2001:db8:6dbd::5c21", "2001:db8:6dbd::5c21/128"),
     ("2001:db8::/32", "2001:db8::/32"),
-])
-def test_inet_text(spark, addr, shown):
-    df = spark.createDataFrame([(addr,)], "a string")
-    assert df.select(inet_text(F.col("a")).alias("t")).first()["t"] == shown
+    ("1:0:0:2:0:0:0:3", "1:0:0:2::3/128"),
+    ("1:0:0:0:2:0:0:3", "1::2:0:0:3/128"),
+    ("0:0:1:0:0:0:0:0", "0:0:1::/128"),
+]
+
+
+def test_inet_text(spark):
+    df = spark.createDataFrame(CASES + [(None, None)], "a string, want string")
+    got = with_inet_text(df, "a", "t").collect()
+    assert [(r["a"], r["t"]) for r in got] == [(r["a"], r["want"]) for r in got]
