@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from accesslake import model as M
 from accesslake.operators import audit, details, enrich, entities as ent, hosts, rejects, reports, retention, spool
-from accesslake.operators.classify import classify, parse, typed_rows
+from accesslake.operators.classify import classify, parse, typed_rows, where_once
 from accesslake.operators.retry import retry_backlog as backlog_top
 from accesslake.operators.view import access_log_view as star_view
 from accesslake.plans import jobs
@@ -55,20 +55,20 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    p = parse(deliveries(_t(spark, folder, "log_lines"))).where(F.col("parse_ok"))
+    p = where_once(parse(deliveries(_t(spark, folder, "log_lines"))), F.col("parse_ok"))
     return p.select("line_no", "virtual_host", "remoteip", "request_time_us", "method", "path", "query_string",
                     "protocol", "status", "size", "duration_us", "referrer", "user_agent", "content_type")
 
 
 def decode_escapes(spark: SparkSession, folder: str) -> DataFrame:
-    p = parse(deliveries(_t(spark, folder, "log_lines"))).where(F.col("parse_ok"))
+    p = where_once(parse(deliveries(_t(spark, folder, "log_lines"))), F.col("parse_ok"))
     bodies = p.where(F.instr("path_raw", "\\") > 0).groupBy(F.col("path_raw").alias("raw")).agg(
         F.first("path").alias("decoded"))
     return bodies
 
 
 def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    c = _classified(spark, folder).where(F.col("parse_ok"))
+    c = where_once(_classified(spark, folder), F.col("parse_ok"))
     return c.select("line_no", F.col("error").isNull().alias("insertable"), "error")
 
 

@@ -61,6 +61,18 @@ def classify(lines: DataFrame) -> DataFrame:
     return df.withColumn("outcome", outcome)
 
 
+def where_once(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, every column computed once.
+
+    A plain filter on a computed column is pushed beneath the projection that
+    computes it, with the column's whole expression inlined, so the parse would
+    run twice (and its checks many times over). Emitting the row or nothing
+    from a generator is the same filter, but nothing can be pushed beneath it.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row)).otherwise(F.array())))
+
+
 def typed_columns() -> list:
     """Fact-row columns of a stored line: text decoded to UTF-8, numbers narrowed."""
     return [
@@ -82,4 +94,5 @@ def typed_columns() -> list:
 
 def typed_rows(classified: DataFrame, *extra: str) -> DataFrame:
     """Storable lines of ``classified`` as typed rows: line_no, ``extra`` columns, fact fields."""
-    return classified.where(F.col("outcome") == M.OUT_STORED).select("line_no", *extra, *typed_columns())
+    stored = where_once(classified, F.col("outcome") == M.OUT_STORED)
+    return stored.select("line_no", *extra, *typed_columns())

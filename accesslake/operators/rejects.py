@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslake import model as M
+from accesslake.operators.classify import where_once
 
 
 def _sightings(classified: DataFrame) -> list:
@@ -29,7 +30,7 @@ def _sightings(classified: DataFrame) -> list:
 def unparsable_lines(classified: DataFrame) -> DataFrame:
     """One row per distinct unparsable text of ``classified`` (one row per delivery)."""
     return (
-        classified.where(F.col("outcome") == M.OUT_UNPARSABLE)
+        where_once(classified, F.col("outcome") == M.OUT_UNPARSABLE)
         .groupBy("line")
         .agg(*_sightings(classified))
     )
@@ -38,7 +39,7 @@ def unparsable_lines(classified: DataFrame) -> DataFrame:
 def uninsertable_lines(classified: DataFrame) -> DataFrame:
     """One row per distinct text that parses but cannot be stored, with its reject code."""
     return (
-        classified.where(F.col("outcome") == M.OUT_UNINSERTABLE)
+        where_once(classified, F.col("outcome") == M.OUT_UNINSERTABLE)
         .groupBy("line")
         .agg(F.first("error").alias("error"), *_sightings(classified))
     )
