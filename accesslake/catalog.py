@@ -20,6 +20,7 @@ from accesslake.operators import audit, details, enrich, entities as ent, hosts,
 from accesslake.operators.classify import classify, parse, typed_rows, where_once
 from accesslake.operators.retry import retry_backlog as backlog_top
 from accesslake.operators.view import access_log_view as star_view
+from accesslake.operators.view import facts_with_text
 from accesslake.plans import jobs
 from accesslake.plans.ingest import ingest_lines, stored_lines
 from accesslake.plans.store import Store
@@ -215,26 +216,33 @@ def busiest_virtual_host(spark: SparkSession, folder: str) -> str | None:
 
 def view_by_vhost_day(spark: SparkSession, folder: str) -> DataFrame:
     vhost = busiest_virtual_host(spark, folder)
-    day = VIEW_DAY
-    nxt = day + dt.timedelta(days=1)
-    v = _view(spark, folder)
-    return v.where((F.col("virtual_host") == F.lit(vhost))
-                   & (F.col("request_time") >= F.lit(day.isoformat()).cast("timestamp_ntz"))
-                   & (F.col("request_time") < F.lit(nxt.isoformat()).cast("timestamp_ntz")))
+    start = F.lit(VIEW_DAY.isoformat()).cast("timestamp_ntz")
+    end = F.lit((VIEW_DAY + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    facts = _t(spark, folder, "access_log").where((F.col("request_time") >= start) & (F.col("request_time") < end))
+    entities = _t(spark, folder, "entities")
+    if vhost is None:
+        facts = facts.where(F.lit(False))
+    else:
+        facts = facts_with_text(facts, entities, "virtual_host", vhost)
+    return star_view(facts, entities)
 
 
 def view_by_path(spark: SparkSession, folder: str) -> DataFrame:
-    return _view(spark, folder).where(F.col("path") == F.lit(VIEW_PATH))
+    entities = _t(spark, folder, "entities")
+    return star_view(facts_with_text(_t(spark, folder, "access_log"), entities, "path", VIEW_PATH), entities)
 
 
 def view_by_query_string(spark: SparkSession, folder: str) -> DataFrame:
-    return _view(spark, folder).where(F.col("query_string") == F.lit(VIEW_QUERY_STRING))
+    entities = _t(spark, folder, "entities")
+    facts = facts_with_text(_t(spark, folder, "access_log"), entities, "query_string", VIEW_QUERY_STRING)
+    return star_view(facts, entities)
 
 
 def view_by_time_range(spark: SparkSession, folder: str) -> DataFrame:
     start = F.lit(VIEW_START.isoformat(sep=" ")).cast("timestamp_ntz")
     end = F.lit(VIEW_END.isoformat(sep=" ")).cast("timestamp_ntz")
-    return _view(spark, folder).where((F.col("request_time") >= start) & (F.col("request_time") < end))
+    facts = _t(spark, folder, "access_log").where((F.col("request_time") >= start) & (F.col("request_time") < end))
+    return star_view(facts, _t(spark, folder, "entities"))
 
 
 # ----- retention -------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from accesslake import model as M
 
 # Hash buckets that spread id assignment over many tasks; each bucket ranks
-# its own values and the buckets' sizes (one small row each) give the offsets.
+# its own values and owns the ids of one residue modulo the bucket count.
 ID_BUCKETS = 1024
 
 
@@ -61,29 +61,20 @@ def assign_ids(new: DataFrame, base: int, order: tuple[str, ...] = ("first_line_
                buckets: int = ID_BUCKETS) -> DataFrame:
     """Give each row of ``new`` (distinct on type, value) an ``id`` above ``base``.
 
-    Ids are dense, base+1 .. base+n. Rows are hashed into ``buckets``; each
-    bucket is ranked on its own (a window per bucket, run in parallel) and the
-    bucket sizes, one row per bucket, are prefix-summed into offsets that are
-    broadcast back. Nothing passes through a single task, and the result only
-    depends on the input, so a rerun gives the same ids.
+    Rows are hashed into ``buckets`` on (type, value); each bucket ranks its
+    rows in its own task, and the value of rank r in bucket k gets
+    ``base + (r - 1) * buckets + k + 1``. Buckets own disjoint residues, so ids
+    never collide, no step needs the sizes of other buckets, and nothing
+    passes through a single task. The result depends only on the input, so a
+    rerun gives the same ids. Ids are not dense: the largest is about
+    ``base + buckets * (rows in the fullest bucket)``.
     """
-    bucket = F.pmod(F.xxhash64("type", "value"), F.lit(buckets)).cast("int")
-    df = new.withColumn("_bucket", bucket)
-    sizes = df.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    ranked = df.withColumn("_rank", rank)
-    # offsets has at most `buckets` rows, a bound fixed in advance
+    bucket = F.pmod(F.xxhash64("type", "value"), F.lit(buckets)).cast("bigint")
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)).cast("bigint")
     return (
-        ranked.join(F.broadcast(offsets), "_bucket")
-        .withColumn("id", (F.lit(base) + F.col("_offset") + F.col("_rank")).cast("bigint"))
-        .drop("_bucket", "_rank", "_offset")
+        new.withColumn("_bucket", bucket)
+        .withColumn("id", F.lit(base) + (rank - 1) * buckets + F.col("_bucket") + 1)
+        .drop("_bucket")
     )
 
 

@@ -67,3 +67,14 @@ def access_log_view(facts: DataFrame, entities: DataFrame) -> DataFrame:
     """All 21 view columns, one row per fact row (repeats kept)."""
     out = with_inet_text(with_texts(facts, entities), "remoteip", "_remoteip_text")
     return out.drop("remoteip").withColumnRenamed("_remoteip_text", "remoteip").select(*VIEW_COLUMNS)
+
+
+def facts_with_text(facts: DataFrame, entities: DataFrame, column: str, value: str) -> DataFrame:
+    """Fact rows whose ``column`` id stands for exactly ``value``.
+
+    The text is looked up in that kind of the dictionary first (a handful of
+    ids at most); the facts are then reduced by a semi-join on those ids,
+    before any dimension is joined, so the view's joins only see matching rows.
+    """
+    ids = dimension(entities, column).where(F.col(column) == F.lit(value)).select(f"_{column}_key")
+    return facts.join(ids, facts[column] == ids[f"_{column}_key"], "left_semi")

@@ -100,21 +100,21 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
 
     # dictionary candidates of this batch
     texts = distinct_entities(entity_fanout(typed)).select("type", "value", "first_line_no")
-    line_hosts = staged.groupBy(F.col("host").alias("value")).agg(F.min("line_no").alias("first_line_no"))
-    hosts = line_hosts.where(F.col("value").isNotNull()).withColumn("type", F.lit(M.HOST_TYPE))
     reports = None
+    host_rows = staged.select(F.col("host").alias("value"), "line_no")
     if host_reports is not None:
         reports = latest_reports(host_reports).select(
             F.col("host").alias("value"), host_detail(host_reports).alias("report_detail"))
-        hosts = hosts.unionByName(reports.select("value", F.lit(None).cast("bigint").alias("first_line_no"),
-                                                 F.lit(M.HOST_TYPE).alias("type")))
+        host_rows = host_rows.unionByName(reports.select("value", F.lit(None).cast("bigint").alias("line_no")))
+    hosts = host_rows.where(F.col("value").isNotNull()).groupBy("value").agg(
+        F.min("line_no").alias("first_line_no")).withColumn("type", F.lit(M.HOST_TYPE))
     if hostname_column:
         hosts = hosts.where(F.lit(False))
     bad = _bad_line_candidates(staged)
+    # the three groups are distinct on (type, value) and hold different kinds
     candidates = (
         texts.unionByName(hosts.select("type", "value", "first_line_no"))
         .unionByName(bad.select("type", "value", "first_line_no"))
-        .groupBy("type", "value").agg(F.min("first_line_no").alias("first_line_no"))
     )
     # new values with their ids, written once: the details below and the
     # entity write both read them, and the ranking must not run twice
@@ -180,7 +180,9 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
         F.count_if(F.col("outcome") == M.OUT_STORED).alias("lines_inserted"),
         F.count_if(F.col("outcome") == M.OUT_UNINSERTABLE).alias("lines_uninsertable"),
     ).first().asDict()
-    kinds = {r["type"]: r["n"] for r in written.groupBy("type").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_kind = written.groupBy("type").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).collect()
+    kinds = {r["type"]: r["n"] for r in per_kind}
+    top_id = max([base_id] + [int(r["top"]) for r in per_kind])
     stats = {k: int(v) for k, v in counts.items()}
     stats["entities_inserted"] = int(sum(kinds.get(t, 0) for t in M.LINE_ENTITY_TYPES))
     stats["bad_lines_inserted"] = int(sum(kinds.get(t, 0) for t in M.BAD_LINE_TYPES))
@@ -191,7 +193,7 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
         stats["lines_read"] = 0
     if before_commit is not None:
         before_commit(b)
-    store.commit(b, "ingest", base_id + sum(kinds.values()), stats)
+    store.commit(b, "ingest", top_id, stats)
     return stats
 
 

@@ -204,8 +204,10 @@ class Store:
 
     # ----- writers (each batch owns its folders)
     def write_entities(self, rows: DataFrame, batch: int) -> None:
-        rows.select("id", "value", "detail", "type").write.mode("overwrite").partitionBy("type").parquet(
-            self.path("entities", batch))
+        # rebalance: adaptive execution gathers each kind into few files and
+        # splits a kind that is too large for one task
+        out = rows.select("id", "value", "detail", "type").hint("rebalance", "type")
+        out.write.mode("overwrite").partitionBy("type").parquet(self.path("entities", batch))
 
     def write_changes(self, rows: DataFrame, batch: int) -> None:
         rows.select("id", "type", "value", "detail", "deleted").write.mode("overwrite").parquet(
@@ -214,9 +216,10 @@ class Store:
     def write_facts(self, rows: DataFrame, batch: int) -> None:
         cols = [f.name for f in FACT_SCHEMA.fields if f.name not in ("batch", "request_date")]
         out = rows.select(*cols, F.to_date("request_time").alias("request_date"))
-        # one sorted run per date: ids of the same path and host sit together,
-        # so Parquet min/max statistics can skip row groups on lookups
-        out = out.sortWithinPartitions("request_date", "virtual_host", "path")
+        # rebalance on the date: few files per date, a busy date split over
+        # several tasks; each file sorted so that rows of one virtual host and
+        # path sit together and Parquet min/max statistics skip row groups
+        out = out.hint("rebalance", "request_date").sortWithinPartitions("request_date", "virtual_host", "path")
         out.write.mode("overwrite").partitionBy("request_date").parquet(self.path("facts", batch))
 
     def write_deliveries(self, rows: DataFrame, batch: int) -> None:
