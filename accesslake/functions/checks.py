@@ -63,3 +63,13 @@ def request_time(us: Column) -> Column:
     """TIMESTAMP_NTZ at ``us`` microseconds after 1970-01-01 00:00:00 (UTC wall
     time, exact, independent of the session time zone)."""
     return F.timestamp_add("MICROSECOND", us.cast("bigint"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def duration(us: Column) -> Column:
+    """DAY TO SECOND interval of ``us`` microseconds, exact to the microsecond.
+
+    The microseconds are divided as DECIMAL so nothing is rounded; values from
+    10^18 on are beyond the interval range and give NULL.
+    """
+    seconds = (us.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.when(us < F.lit(10**18), F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))

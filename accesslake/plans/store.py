@@ -127,6 +127,12 @@ class Store:
     def committed_batches(self) -> list[int]:
         return [c.batch for c in self.commits()]
 
+    def data_batches(self) -> list[int]:
+        """Committed batches whose data is visible. A batch committed as parked
+        only records that its lines went to the spool; whatever it wrote before
+        failing stays hidden."""
+        return [c.batch for c in self.commits() if c.kind != "parked"]
+
     def is_committed(self, batch: int) -> bool:
         return self._exists(self.path("commits", batch) + "/_SUCCESS")
 
@@ -158,7 +164,7 @@ class Store:
 
     # ----- readers
     def _read(self, table: str, schema: T.StructType, batches: list[int] | None = None) -> DataFrame:
-        committed = self.committed_batches() if batches is None else batches
+        committed = self.data_batches() if batches is None else batches
         if not committed or not self._exists(self.path(table)):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
@@ -170,7 +176,7 @@ class Store:
         commits = self.commits()
         compacted = [c.batch for c in commits if c.kind == "compact"]
         low = max(compacted) if compacted else -1
-        return [c.batch for c in commits if c.batch >= low]
+        return [c.batch for c in commits if c.batch >= low and c.kind != "parked"]
 
     def entity_rows(self, batches: list[int] | None = None) -> DataFrame:
         return self._read("entities", ENTITY_SCHEMA, self.dictionary_batches() if batches is None else batches)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from accesslake.operators.spool import parked_batches, spool_rows
 from accesslake.plans.ingest import STAT_KEYS, ingest_batch
 from accesslake.plans.store import Store
 from accesslake.sources.lines import has_text
@@ -34,19 +35,41 @@ def deduplicated(lines: DataFrame) -> DataFrame:
     return lines.where(has_text(F.col("line"))).dropDuplicates(["line_no"])
 
 
+def park_batch(lines: DataFrame, spool_dir: str, epoch: int) -> int:
+    """Write the lines of a micro-batch that could not be stored as spool files
+    (one per source file, count line first) under ``spool_dir``; returns the
+    number of lines parked."""
+    rows = spool_rows(lines)
+    ordered = rows.repartition("host", "spool_name").sortWithinPartitions(
+        "host", "spool_name", F.col("line_no").asc_nulls_first()).select("host", "spool_name", "line")
+    ordered.write.mode("overwrite").partitionBy("host", "spool_name").text(f"{spool_dir}/epoch={epoch}")
+    return int(parked_batches(lines).agg(F.sum("declared_rows")).first()[0] or 0)
+
+
 def start_ingest(lines: DataFrame, store: Store, checkpoint: str, host_reports: DataFrame | None = None,
                  first_batch: int = 1, available_now: bool = True, processing_time: str | None = None,
-                 before_commit: Callable[[int], None] | None = None) -> StreamingQuery:
+                 before_commit: Callable[[int], None] | None = None,
+                 park_to: str | None = None) -> StreamingQuery:
     """Start the continuous ingest of stream ``lines`` into ``store``.
 
     ``available_now`` consumes what is there and stops (for catch-up runs);
     otherwise ``processing_time`` sets how long the stream waits for more
-    lines before it flushes a micro-batch.
+    lines before it flushes a micro-batch. With ``park_to`` a micro-batch
+    whose ingest fails (the store is unreachable, say) is parked as spool
+    files there instead of stopping the stream; replaying the spool later
+    stores it. Parked lines are counted in the parked-lines counter.
     """
 
     def run(batch: DataFrame, epoch: int) -> None:
-        ingest_batch(store.refresh(), batch, host_reports, batch=first_batch + epoch, skip_known=False,
-                     before_commit=before_commit)
+        b = first_batch + epoch
+        try:
+            ingest_batch(store.refresh(), batch, host_reports, batch=b, skip_known=False,
+                         before_commit=before_commit)
+        except Exception:
+            if park_to is None:
+                raise
+            parked = park_batch(batch, park_to, epoch)
+            store.commit(b, "parked", store.refresh().max_id(), {"lines_parked": parked})
 
     writer = deduplicated(lines).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -58,7 +81,7 @@ def stream_stats(store: Store) -> dict:
     """Counters over all committed micro-batches of the store (they survive restarts)."""
     totals = {k: 0 for k in STAT_KEYS}
     for c in store.refresh().commits():
-        if c.kind == "ingest":
+        if c.kind in ("ingest", "parked"):
             for k in STAT_KEYS:
                 totals[k] += int(c.stats.get(k, 0))
     return totals

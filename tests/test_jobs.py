@@ -158,3 +158,13 @@ def test_bad_line_detail_columns(spark):
     assert got[2]["hostname_id"] is None and got[2]["retried_at"] == dt.datetime(2026, 3, 2)
     assert set(got) == {1, 2, 3}
     assert sorted(r["id"] for r in audit_bad_lines(ents).collect()) == [3]
+
+
+def test_duration_interval(spark):
+    from accesslake.functions.checks import duration
+
+    df = spark.createDataFrame([(7361204168,), (1,), (10**18,)], "us bigint")
+    got = [r["d"] for r in df.select(duration(F.col("us")).alias("d")).collect()]
+    assert got[0] == dt.timedelta(microseconds=7361204168)
+    assert got[1] == dt.timedelta(microseconds=1)
+    assert got[2] is None
