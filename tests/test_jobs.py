@@ -168,3 +168,17 @@ def test_duration_interval(spark):
     assert got[0] == dt.timedelta(microseconds=7361204168)
     assert got[1] == dt.timedelta(microseconds=1)
     assert got[2] is None
+
+
+def test_compaction_keeps_the_snapshot(spark, workdir):
+    store = Store.create(spark, workdir, entities(spark, [(1, "a", "path", None), (2, "b", "path", None),
+                                                          (3, "h", "host", None)]))
+    versions = spark.createDataFrame([(1, "path", "a", '{"k": 1}', False), (2, "path", "b", None, True)],
+                                     "id bigint, type string, value string, detail string, deleted boolean")
+    store.write_changes(versions, 1)
+    store.commit(1, "edit", store.max_id())
+    before = sorted(map(tuple, store.entities().collect()), key=str)
+    assert before == [(1, "path", "a", '{"k": 1}'), (3, "host", "h", None)]
+    store.compact()
+    assert store.dictionary_batches() == [2]
+    assert sorted(map(tuple, store.entities().collect()), key=str) == before
