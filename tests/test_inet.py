@@ -1,4 +1,4 @@
-"""Display form of stored client addresses."""
+"""Display form of stored client addresses (addresses made up for the tests, from documentation ranges)."""
 
 from accesslake.functions.inet import with_inet_text
 

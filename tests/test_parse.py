@@ -1,4 +1,4 @@
-"""Field rules of the line grammar, checked on small made-up lines."""
+"""Field rules of the line grammar, checked on small lines made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
