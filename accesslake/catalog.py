@@ -216,15 +216,34 @@ def busiest_virtual_host(spark: SparkSession, folder: str) -> str | None:
 
 def view_by_vhost_day(spark: SparkSession, folder: str) -> DataFrame:
     vhost = busiest_virtual_host(spark, folder)
-    start = F.lit(VIEW_DAY.isoformat()).cast("timestamp_ntz")
-    end = F.lit((VIEW_DAY + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    if vhost is None:
+        return star_view(_t(spark, folder, "access_log").where(F.lit(False)), _t(spark, folder, "entities"))
+    return view_for_vhost_day(spark, folder, vhost, VIEW_DAY)
+
+
+def view_for_vhost_day(spark: SparkSession, folder: str, vhost: str, day: dt.date) -> DataFrame:
+    """Rows of the view for virtual host text ``vhost`` on UTC day ``day``."""
+    start = F.lit(day.isoformat()).cast("timestamp_ntz")
+    end = F.lit((day + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     facts = _t(spark, folder, "access_log").where((F.col("request_time") >= start) & (F.col("request_time") < end))
     entities = _t(spark, folder, "entities")
+    return star_view(facts_with_text(facts, entities, "virtual_host", vhost), entities)
+
+
+def busiest_vhost_day_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the view for the busiest virtual host on its busiest UTC day
+    (ties: smallest text, earliest day): the traffic worth looking at first."""
+    vhost = busiest_virtual_host(spark, folder)
+    facts = _t(spark, folder, "access_log")
+    entities = _t(spark, folder, "entities")
     if vhost is None:
-        facts = facts.where(F.lit(False))
-    else:
-        facts = facts_with_text(facts, entities, "virtual_host", vhost)
-    return star_view(facts, entities)
+        return star_view(facts.where(F.lit(False)), entities)
+    days = facts_with_text(facts, entities, "virtual_host", vhost).groupBy(
+        F.to_date("request_time").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    top = days.where(F.col("d").isNotNull()).orderBy(F.col("n").desc(), F.col("d").asc()).limit(1).collect()
+    if not top:
+        return star_view(facts.where(F.lit(False)), entities)
+    return view_for_vhost_day(spark, folder, vhost, top[0]["d"])
 
 
 def view_by_path(spark: SparkSession, folder: str) -> DataFrame:

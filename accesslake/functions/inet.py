@@ -107,5 +107,11 @@ def with_inet_text(df: DataFrame, source: str, target: str) -> DataFrame:
     v6 = F.when(short.rlike(mapped_re), F.concat(F.lit("::ffff:"), dotted)).otherwise(text)
     shown = F.when(h.isNull(), a).otherwise(v6)
     prefix = F.when(c(f"{t}_p") != "", c(f"{t}_p")).when(h.isNull(), F.lit("32")).otherwise(F.lit("128"))
-    out = out.withColumn(target, F.when(c(source).isNotNull(), F.concat(shown, F.lit("/"), prefix)))
-    return out.drop(*[f"{t}_{x}" for x in "aphmswrqn"])
+    result = F.when(c(source).isNotNull(), F.concat(shown, F.lit("/"), prefix))
+    # The text leaves through a one-row generator: a later filter on it stays
+    # above instead of being pushed down through the steps with every step
+    # inlined into it (which multiplies the expression), while filters on the
+    # other columns still pass beneath.
+    keep = [x for x in df.columns if x != target]
+    out = out.select(*keep, F.inline(F.array(F.struct(result.alias(target)))))
+    return out
