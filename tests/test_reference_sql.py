@@ -73,3 +73,16 @@ def test_reject_and_file_counts_match_reference(spark, request, folder):
         unparsable=("outcome", lambda s: int((s == "unparsable").sum())),
         uninsertable=("outcome", lambda s: int((s == "uninsertable").sum()))).reset_index()
     assert_same(catalog.ingest_counts_by_file(spark, path), per_file)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_reject_rates_match_reference(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    ref = _classified_reference(path)
+    ref["received_date"] = ref.received_at.dt.normalize()
+    want = ref.groupby(["host", "received_date"]).agg(
+        lines=("line_no", "size"),
+        unparsable=("outcome", lambda s: int((s == "unparsable").sum())),
+        uninsertable=("outcome", lambda s: int((s == "uninsertable").sum()))).reset_index()
+    want["reject_share"] = (want.unparsable + want.uninsertable) / want.lines
+    assert_same(catalog.reject_rates_by_host_day(spark, path), want)
