@@ -90,9 +90,13 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
         return next((c.stats for c in store.commits() if c.batch == b), {})
     snapshot = store.entities()
     base_id = store.max_id()
-    if skip_known:
-        known = store.deliveries().select("line_no")
-        lines = lines.join(known, "line_no", "left_anti")
+    if skip_known and store.data_batches() and store._exists(store.path("deliveries")):
+        # only deliveries inside this batch's line-number range can match; the
+        # range is a pushed filter, so Parquet statistics skip the rest
+        span = lines.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).first()
+        if span is not None and span["lo"] is not None:
+            known = store.deliveries().where(F.col("line_no").between(span["lo"], span["hi"])).select("line_no")
+            lines = lines.join(known, "line_no", "left_anti")
     extra = [hostname_column] if hostname_column else []
     keep = [c for c in lines.columns if c in STAGED_COLUMNS or c in extra]
     staged = _stage(store, lines.select(*keep), b, extra)

@@ -229,7 +229,9 @@ class Store:
         out.write.mode("overwrite").partitionBy("request_date").parquet(self.path("facts", batch))
 
     def write_deliveries(self, rows: DataFrame, batch: int) -> None:
-        rows.select("line_no", "outcome").write.mode("overwrite").parquet(self.path("deliveries", batch))
+        # sorted by line_no so that range lookups skip row groups by their statistics
+        rows.select("line_no", "outcome").sortWithinPartitions("line_no").write.mode("overwrite").parquet(
+            self.path("deliveries", batch))
 
     # ----- life cycle
     @classmethod
