@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslake.llm.exact_dedup import text_groups
+from accesslake.llm.language import identify, train
 from accesslake.llm.mixing import mix_sources
+from accesslake.llm.near_dedup import near_duplicates
+from accesslake.llm.neighbours import nearest
 from accesslake.llm.packing import pack_documents
+from accesslake.llm.quality import judge, train_quality
 from accesslake.llm.sharding import assign_shards
 from accesslake.llm.tables import utf8_size
 from accesslake.llm.token_files import read_tokens, token_digests, write_tokens
@@ -53,3 +57,27 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of identical texts that each document belongs to, and the document that stays."""
     return text_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is junk or abuse, and whether it is kept."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return judge(docs, train_quality(docs, read_table(spark, folder, "labels").select("doc_id", "toxic")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the documents."""
+    docs = read_table(spark, folder, "documents")
+    part = F.crc32(F.col("doc_id").cast("string")) % 4
+    model = train(docs.where(part != 2).select("text", "lang"))
+    return identify(docs, model, (part == 2).alias("held_out"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"), words=3, similarity=0.85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector."""
+    return nearest(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 100 == 0)
