@@ -86,16 +86,21 @@ class Encoder:
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """The ids of each text. Give many texts at once: their new chunks are encoded together."""
         split = [chunks(x) for x in texts]
+        parts = list(itertools.chain.from_iterable(split))
         if len(self.number) > MEMORY:
             self._forget()
-        if new := list(dict.fromkeys(itertools.filterfalse(self.number.__contains__, itertools.chain.from_iterable(split)))):
-            self._learn(new)
-        for parts in split:
-            found = np.fromiter(map(self.number.__getitem__, parts), np.int64, len(parts))
-            starts = self.ends[found]
-            lengths = self.ends[found + 1] - starts
-            before = np.cumsum(lengths) - lengths
-            yield self.ids[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
+        found = np.fromiter(map(self.number.get, parts, itertools.repeat(-1)), np.int64, len(parts))
+        missing = np.flatnonzero(found < 0).tolist()
+        if missing:
+            unknown = [parts[i] for i in missing]
+            self._learn(list(dict.fromkeys(unknown)))
+            found[missing] = np.fromiter(map(self.number.__getitem__, unknown), np.int64, len(unknown))
+        starts = self.ends[found]
+        lengths = self.ends[found + 1] - starts
+        upto = np.cumsum(lengths)
+        ids = self.ids[np.arange(int(lengths.sum())) + np.repeat(starts - upto + lengths, lengths)]
+        ends = np.r_[0, upto][np.cumsum([0, *map(len, split)])]
+        return (ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
 
 
 @functools.lru_cache(maxsize=2)
