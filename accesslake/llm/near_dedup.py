@@ -219,3 +219,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     joined = described.select("doc_id", "n_shingles", "digest").join(members, "digest", "left")
     component = F.coalesce("component_id", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, unchanged."""
+    groups = near_duplicates(docs.select("doc_id", "text"), words, similarity)
+    dropped = written(groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped")), "near-dropped")
+    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")

@@ -31,11 +31,11 @@ LIST_SIZE, LIST_SUPPORT, LIST_SHARE = 400, 5, 0.85
 STEM = 6
 
 
-def described(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with the measurements that labellers and features use; a null text is empty."""
+def described(docs: DataFrame, *keep: str) -> DataFrame:
+    """doc_id, the columns ``keep`` and what labellers and features measure in ``docs`` (doc_id, text); a null text is empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
     counted = docs.select(
-        "doc_id",
+        "doc_id", *keep,
         F.length(text).alias("chars"),
         F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).alias("capitals"),
         F.length(F.regexp_replace(text, r"[\p{L}\p{N}\s.,;:!?'-]+", "")).alias("symbols"),
@@ -43,7 +43,7 @@ def described(docs: DataFrame) -> DataFrame:
     ).withColumn("words", F.array_distinct("all_words"))
     size = F.greatest(F.col("chars"), F.lit(1))
     return counted.select(
-        "doc_id", "words", F.size("all_words").alias("n_words"),
+        "doc_id", *keep, "words", F.size("all_words").alias("n_words"),
         (F.col("capitals") / size).alias("capitals"), (F.col("symbols") / size).alias("symbols"),
         (F.size("words") / F.size("all_words")).alias("variety"),
         F.transform("words", lambda w: F.substring(w, 1, STEM)).alias("stems"),
@@ -147,17 +147,24 @@ def _draw(column: str, purpose: str) -> Column:
     return F.pmod(F.xxhash64(column, F.lit(purpose)), F.lit(1 << 40)) / float(1 << 40)
 
 
-def judge(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """doc_id, junk and abuse (chances), score (of being good, 0 to 1) and kept for every row of ``docs`` (doc_id, text).
+def judge(docs: DataFrame, model: QualityModel, *keep: str) -> DataFrame:
+    """doc_id, ``keep``, junk and abuse (chances), score (of being good, 0 to 1) and kept for every row of ``docs`` (doc_id, text).
 
     A document is rejected when either chance is above one half. Null and empty
     texts have nothing against them and are kept.
     """
-    scored = features(described(docs), "n_words")
+    scored = features(described(docs, *keep), "n_words", *keep)
     for aspect, scorer in model.scorers.items():
         scorer.setProbabilityCol("probability").setPredictionCol("").setRawPredictionCol("")
         scored = scorer.transform(scored).withColumn(aspect, vector_to_array("probability")[1]).drop("probability")
     chances = [F.when(F.col("n_words") > 1, F.col(a)).otherwise(0.0).alias(a) if a in model.scorers else F.lit(0.0).alias(a)
                for a in ("junk", "abuse")]
     score = 1 - F.greatest("junk", "abuse")
-    return scored.select("doc_id", *chances).select("doc_id", "junk", "abuse", score.alias("score"), (score >= 0.5).alias("kept"))
+    return scored.select("doc_id", *keep, *chances).select("doc_id", *keep, "junk", "abuse", score.alias("score"), (score >= 0.5).alias("kept"))
+
+
+def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that a classifier trained on them keeps, unchanged."""
+    model = train_quality(docs.select("doc_id", "text"), labels)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return judge(rows, model, "row").where("kept").select("row.*")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +15,11 @@ from accesslake.llm.quality import judge, train_quality
 from accesslake.llm.sharding import assign_shards
 from accesslake.llm.tables import utf8_size
 from accesslake.llm.token_files import read_tokens, token_digests, write_tokens
+from accesslake.llm.tokens import tokenizer_file
 from accesslake.session import new_work_dir
 from accesslake.sources.tables import read_table
 
 
-def tokenizer_file(name: str) -> str:
-    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as token files and reads back where each lies, its length and checksum."""
     path = new_work_dir(spark, "token-files")

@@ -34,6 +34,11 @@ BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b
 MEMORY = 1_500_000
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def chunks(text: str) -> list[str]:
     if RARE.search(text) or any(x in text for x in NEIGHBOURS):
         return CHUNKS.findall(text)
