@@ -13,6 +13,7 @@ from accesslake.llm.neighbours import nearest
 from accesslake.llm.packing import pack_documents
 from accesslake.llm.quality import judge, train_quality
 from accesslake.llm.sharding import assign_shards
+from accesslake.llm.substring_dedup import remove_repeats
 from accesslake.llm.tables import utf8_size
 from accesslake.llm.token_files import read_tokens, token_digests, write_tokens
 from accesslake.llm.tokens import tokenizer_file
@@ -75,3 +76,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector."""
     return nearest(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without strings of 200 bytes that occur more than once."""
+    docs = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), length=200)
+    return docs.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
