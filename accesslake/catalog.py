@@ -3,9 +3,10 @@
 Each function takes a Spark session and the folder with ``log_lines``,
 ``entities``, ``access_log``, ``spool_files``, ``host_reports`` and
 ``agent_lookups`` (one Parquet dataset each) and returns a DataFrame. Jobs
-that change the store first copy the folder's dictionary and facts into a new
-store under the session's checkpoint folder, run there, and return what the
-job reports; the input tables are never modified.
+that change the store run on a new store under the session's checkpoint folder,
+seeded with the folder's dictionary (and facts, where the job needs them), and
+return what the job reports; the input tables are never modified. Lookups and
+periods are keyword parameters with the usual report's values as defaults.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from accesslake.operators.retry import retry_backlog as backlog_top
 from accesslake.operators.view import access_log_view as star_view
 from accesslake.operators.view import facts_with_text
 from accesslake.plans import jobs
-from accesslake.plans.ingest import ingest_lines, stored_lines
+from accesslake.plans.ingest import facts_with_agents, ingest_lines, stored_lines
 from accesslake.plans.store import Store
-from accesslake.session import new_work_dir
+from accesslake.session import new_work_dir, written
 from accesslake.sources.lines import deliveries, read_lines
 from accesslake.sources.tables import read_table
 
@@ -49,6 +50,11 @@ def _classified(spark: SparkSession, folder: str) -> DataFrame:
     return classify(deliveries(_t(spark, folder, "log_lines")))
 
 
+def _outcomes(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``columns`` of every classified line, repeated deliveries once. The raw text stays where it is read."""
+    return classify(read_lines(spark, folder)).select("line_no", *columns).dropDuplicates(["line_no"])
+
+
 # ----- raw lines, parse, validate ------------------------------------------------
 
 def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +75,7 @@ def decode_escapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    c = where_once(_classified(spark, folder), F.col("parse_ok"))
+    c = _outcomes(spark, folder, "parse_ok", "error").where("parse_ok")
     return c.select("line_no", F.col("error").isNull().alias("insertable"), "error")
 
 
@@ -87,7 +93,7 @@ def uninsertable_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    c = _classified(spark, folder)
+    c = _outcomes(spark, folder, "source_file", "outcome")
     return c.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if(F.col("outcome") == M.OUT_STORED).alias("stored"),
@@ -97,7 +103,7 @@ def ingest_counts_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_rates_by_host_day(spark: SparkSession, folder: str) -> DataFrame:
-    c = _classified(spark, folder)
+    c = _outcomes(spark, folder, "host", "received_at", "outcome")
     out = c.groupBy("host", F.to_date("received_at").alias("received_date")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("outcome") == M.OUT_UNPARSABLE).alias("unparsable"),
@@ -142,30 +148,31 @@ def assign_entity_ids(spark: SparkSession, folder: str) -> DataFrame:
         "type", "value", "id")
 
 
-def _upserted(spark: SparkSession, folder: str) -> DataFrame:
-    entities = _t(spark, folder, "entities")
-    fresh = ent.new_entities(ent.distinct_entities(_fanout(spark, folder)), entities)
-    ids = ent.assign_ids(fresh.select("type", "value", "first_line_no"), ent.max_id(entities))
-    return ent.upsert_entities(ids, entities)
-
-
 def upsert_entities(spark: SparkSession, folder: str) -> DataFrame:
-    """Get-or-create of all candidates; the resulting dictionary is written
-    partitioned by type to a new store and read back from there."""
-    store = jobs.upsert_entities_job(spark, new_work_dir(spark, "upsert"), _t(spark, folder, "entities"),
-                                     _upserted(spark, folder))
-    return store
+    """Get-or-create of all candidates in a new store; the resulting dictionary."""
+    return jobs.upsert_entities_job(_fresh_store(spark, folder, "upsert"), ent.distinct_entities(_fanout(spark, folder)))
 
 
 def resolve_entity_ids(spark: SparkSession, folder: str) -> DataFrame:
-    dictionary = _upserted(spark, folder)
-    typed = typed_rows(_classified(spark, folder))
-    resolved = ent.resolve_ids(typed, dictionary)
+    """The typed lines and the new ids are written once, so the lines are parsed a single time."""
+    entities = _t(spark, folder, "entities")
+    typed = written(typed_rows(_classified(spark, folder)), "typed-lines")
+    fresh = ent.new_entities(ent.distinct_entities(ent.entity_fanout(typed)), entities)
+    ids = written(ent.assign_ids(fresh.select("type", "value", "first_line_no"), ent.max_id(entities)), "new-ids")
+    resolved = ent.resolve_ids(typed, ent.upsert_entities(ids, entities))
     return resolved.select("line_no", *[F.col(f"{t}_id").alias(t) for t in M.LINE_ENTITY_TYPES])
 
 
-def find_entity(spark: SparkSession, folder: str) -> DataFrame:
-    return ent.find_entity(_t(spark, folder, "entities"), "path", "/")
+def find_entity(spark: SparkSession, folder: str, kind: str = "path", value: str = "/") -> DataFrame:
+    return ent.find_entity(_t(spark, folder, "entities"), kind, value)
+
+
+def find_entity_by_id(spark: SparkSession, folder: str, id_: int | None = None) -> DataFrame:
+    """The entry with id ``id_`` (the smallest id when not given)."""
+    entities = _t(spark, folder, "entities")
+    if id_ is None:
+        id_ = entities.agg(F.min("id")).first()[0]
+    return ent.find_entity_by_id(entities, id_)
 
 
 def dictionary_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,13 +192,11 @@ def agent_detail_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.upsert_hosts_job(spark, new_work_dir(spark, "hosts"), _t(spark, folder, "entities"),
-                                 _t(spark, folder, "host_reports"))
+    return jobs.upsert_hosts_job(_fresh_store(spark, folder, "hosts"), _t(spark, folder, "host_reports"))
 
 
 def enrich_user_agents(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.enrich_job(spark, new_work_dir(spark, "enrich"), _t(spark, folder, "entities"),
-                           _t(spark, folder, "agent_lookups"))
+    return jobs.enrich_job(_fresh_store(spark, folder, "enrich"), _t(spark, folder, "agent_lookups"))
 
 
 # ----- the view and lookups through it -------------------------------------------
@@ -246,37 +251,48 @@ def busiest_vhost_day_view(spark: SparkSession, folder: str) -> DataFrame:
     return view_for_vhost_day(spark, folder, vhost, top[0]["d"])
 
 
-def view_by_path(spark: SparkSession, folder: str) -> DataFrame:
+def view_by_path(spark: SparkSession, folder: str, path: str = VIEW_PATH) -> DataFrame:
     entities = _t(spark, folder, "entities")
-    return star_view(facts_with_text(_t(spark, folder, "access_log"), entities, "path", VIEW_PATH), entities)
+    return star_view(facts_with_text(_t(spark, folder, "access_log"), entities, "path", path), entities)
 
 
-def view_by_query_string(spark: SparkSession, folder: str) -> DataFrame:
+def view_by_query_string(spark: SparkSession, folder: str, query_string: str = VIEW_QUERY_STRING) -> DataFrame:
     entities = _t(spark, folder, "entities")
-    facts = facts_with_text(_t(spark, folder, "access_log"), entities, "query_string", VIEW_QUERY_STRING)
+    facts = facts_with_text(_t(spark, folder, "access_log"), entities, "query_string", query_string)
     return star_view(facts, entities)
 
 
-def view_by_time_range(spark: SparkSession, folder: str) -> DataFrame:
-    start = F.lit(VIEW_START.isoformat(sep=" ")).cast("timestamp_ntz")
-    end = F.lit(VIEW_END.isoformat(sep=" ")).cast("timestamp_ntz")
-    facts = _t(spark, folder, "access_log").where((F.col("request_time") >= start) & (F.col("request_time") < end))
+def view_by_time_range(spark: SparkSession, folder: str, start: dt.datetime = VIEW_START,
+                       end: dt.datetime = VIEW_END) -> DataFrame:
+    low = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+    high = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+    facts = _t(spark, folder, "access_log").where((F.col("request_time") >= low) & (F.col("request_time") < high))
     return star_view(facts, _t(spark, folder, "entities"))
 
 
 # ----- retention -------------------------------------------------------------------
 
-def expired_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.expired(_t(spark, folder, "access_log"), RETENTION_AS_OF, RETENTION_DAYS)
+def expired_facts(spark: SparkSession, folder: str, as_of: dt.date = RETENTION_AS_OF,
+                  days_to_keep: int = RETENTION_DAYS) -> DataFrame:
+    return retention.expired(_t(spark, folder, "access_log"), as_of, days_to_keep)
+
+
+def purge_plan(spark: SparkSession, folder: str, as_of: dt.date = RETENTION_AS_OF,
+               days_to_keep: int = RETENTION_DAYS) -> DataFrame:
+    return retention.purge_plan(_t(spark, folder, "access_log"), as_of, days_to_keep)
 
 
-def purge_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.purge_plan(_t(spark, folder, "access_log"), RETENTION_AS_OF, RETENTION_DAYS)
+def purge_old_logs(spark: SparkSession, folder: str, as_of: dt.date = RETENTION_AS_OF,
+                   days_to_keep: int = RETENTION_DAYS) -> DataFrame:
+    return jobs.purge_job(_fresh_store(spark, folder, "purge", facts=True), as_of, days_to_keep)
 
 
-def purge_old_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.purge_job(spark, new_work_dir(spark, "purge"), _t(spark, folder, "entities"),
-                          _t(spark, folder, "access_log"), RETENTION_AS_OF, RETENTION_DAYS)
+def prune_unused_entities(spark: SparkSession, folder: str, as_of: dt.date = RETENTION_AS_OF,
+                          days_to_keep: int = RETENTION_DAYS) -> DataFrame:
+    """The dictionary entries that go because no fact uses them after a purge."""
+    store = _fresh_store(spark, folder, "prune", facts=True)
+    jobs.purge_job(store, as_of, days_to_keep)
+    return jobs.prune_entities_job(store)
 
 
 # ----- audits ----------------------------------------------------------------------
@@ -323,15 +339,19 @@ def top_referrers_by_vhost(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_referrers_by_vhost(_t(spark, folder, "access_log"), _t(spark, folder, "entities"))
 
 
-def query_string_search(spark: SparkSession, folder: str) -> DataFrame:
+def query_string_search(spark: SparkSession, folder: str, needle: str = SEARCH_NEEDLE) -> DataFrame:
     return reports.query_string_search(_t(spark, folder, "access_log"), _t(spark, folder, "entities"),
-                                       SEARCH_NEEDLE)
+                                       needle)
 
 
 def client_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.client_activity_by_day(_t(spark, folder, "access_log"))
 
 
+def client_visits(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    return reports.client_visits(_t(spark, folder, "access_log"), _t(spark, folder, "entities"), gap_minutes)
+
+
 def hourly_requests_by_vhost(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_requests_by_vhost(_t(spark, folder, "access_log"), _t(spark, folder, "entities"))
 
@@ -372,8 +392,8 @@ def park_unstored_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_spool_files(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.replay_job(spark, new_work_dir(spark, "replay"), _t(spark, folder, "entities"),
-                           _t(spark, folder, "spool_files"), _t(spark, folder, "host_reports"))
+    return jobs.replay_job(_fresh_store(spark, folder, "replay"), _t(spark, folder, "spool_files"),
+                           _t(spark, folder, "host_reports"))
 
 
 # ----- retry -----------------------------------------------------------------------
@@ -383,14 +403,15 @@ def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retry_uninsertable_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.retry_job(spark, new_work_dir(spark, "retry"), _t(spark, folder, "entities"),
-                          _t(spark, folder, "access_log"), RETRY_AT)
+    return jobs.retry_job(_fresh_store(spark, folder, "retry"), RETRY_AT)
 
 
 # ----- ingest ----------------------------------------------------------------------
 
-def _fresh_store(spark: SparkSession, folder: str, name: str) -> Store:
-    return Store.create(spark, new_work_dir(spark, name), _t(spark, folder, "entities"))
+def _fresh_store(spark: SparkSession, folder: str, name: str, facts: bool = False) -> Store:
+    """A new store with the folder's dictionary and, if asked for, its facts."""
+    return Store.create(spark, new_work_dir(spark, name), _t(spark, folder, "entities"),
+                        _t(spark, folder, "access_log") if facts else None)
 
 
 def ingest_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,3 +431,15 @@ def rerun_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     lines, reports_ = _t(spark, folder, "log_lines"), _t(spark, folder, "host_reports")
     ingest_lines(store, lines, reports_)
     return jobs.rerun_added(store, lambda: ingest_lines(store, lines, reports_))
+
+
+def maintain_live_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts of one store after ingest, replay, retry, enrichment and purge in turn."""
+    store = _fresh_store(spark, folder, "live", facts=True)
+    reports_ = _t(spark, folder, "host_reports")
+    ingest_lines(store, _t(spark, folder, "log_lines"), reports_)
+    jobs.replay_job(store, _t(spark, folder, "spool_files"), reports_)
+    jobs.retry_job(store, RETRY_AT)
+    jobs.enrich_job(store, _t(spark, folder, "agent_lookups"))
+    jobs.purge_job(store, RETENTION_AS_OF, RETENTION_DAYS)
+    return facts_with_agents(store)

@@ -66,10 +66,12 @@ def request_time(us: Column) -> Column:
 
 
 def duration(us: Column) -> Column:
-    """DAY TO SECOND interval of ``us`` microseconds, exact to the microsecond.
+    """DAY TO SECOND interval of ``us`` microseconds, exact over the whole range of BIGINT.
 
-    The microseconds are divided as DECIMAL so nothing is rounded; values from
-    10^18 on are beyond the interval range and give NULL.
+    Whole days are split off first, because only the seconds of an interval
+    constructor are limited to 18 digits.
     """
-    seconds = (us.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    return F.when(us < F.lit(10**18), F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds))
+    day = F.lit(86_400_000_000).cast("bigint")
+    rest = us.cast("bigint") % day
+    days = ((us.cast("bigint") - rest) / day).cast("int")
+    return F.make_dt_interval(days, F.lit(0), F.lit(0), (rest.cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)"))

@@ -48,8 +48,9 @@ def has_key(detail: Column, key: str) -> Column:
 def utc_timestamp(text: Column) -> Column:
     """TIMESTAMP_NTZ in UTC from ISO text; an offset is applied, text without one
     is read as UTC. Session time zone plays no part. Unreadable text gives NULL."""
-    zoned = text.rlike(r"(?i)(z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    with_zone = F.when(zoned, text).otherwise(F.concat(text, F.lit("+00:00")))
+    zoned = text.rlike(r"(?i)(z|:[0-9.]+ ?[+-][0-9]{2}(:?[0-9]{2})?)$")
+    dated = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    with_zone = F.when(zoned, text).when(dated, F.concat(text, F.lit("T00:00:00+00:00"))).otherwise(F.concat(text, F.lit("+00:00")))
     instant = F.try_to_timestamp(with_zone)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

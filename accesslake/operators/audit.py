@@ -51,7 +51,3 @@ def audit_bad_lines(entities: DataFrame) -> DataFrame:
     return entities.where(
         F.col("type").isin(*M.BAD_LINE_TYPES) & ~has_key(F.col("detail"), "hostnameId")
     ).select("id", "type", "value")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -117,6 +117,11 @@ def find_entity(entities: DataFrame, type_: str, value: str) -> DataFrame:
     )
 
 
+def find_entity_by_id(entities: DataFrame, id_: int) -> DataFrame:
+    """The entry with this id, whatever its type, or no row."""
+    return entities.where(F.col("id") == id_).select("id", "type", "value", "detail")
+
+
 def dictionary_sizes(entities: DataFrame) -> DataFrame:
     """Per type: entries, entries without detail, longest value in characters."""
     return entities.groupBy("type").agg(

@@ -9,7 +9,7 @@ aggregated on the id first and the (much smaller) result is joined to the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.functions.jsonfields import json_string
@@ -112,13 +112,20 @@ def error_paths(facts: DataFrame, entities: DataFrame) -> DataFrame:
         "error_share", F.col("server_errors") / F.col("requests"))
 
 
+def folded(text: Column) -> Column:
+    """Lower case by Unicode's simple mapping: each character by itself. The
+    general mapping makes two characters of İ and looks around Σ to choose its
+    lower case."""
+    return F.lower(F.translate(text, "İΣ", "iσ"))
+
+
 def query_string_search(facts: DataFrame, entities: DataFrame, needle: str) -> DataFrame:
     """Requests whose query string contains ``needle``, both lower-cased.
 
     The needle is matched against the query-string dictionary first, so the
     facts only meet the matching ids, not every query string."""
     qs = dimension(entities, "query_string").where(
-        F.contains(F.lower(F.col("query_string")), F.lit(needle.lower())))
+        F.contains(folded(F.col("query_string")), folded(F.lit(needle))))
     f = facts.withColumnRenamed("query_string", "query_string_id")
     hits = f.join(qs, f["query_string_id"] == qs["_query_string_key"], "inner").drop("_query_string_key")
     out = with_inet_text(with_texts(hits, entities, ("virtual_host", "path")), "remoteip", "_remoteip_text")
@@ -184,3 +191,42 @@ def approx_duration_percentiles_by_vhost(facts: DataFrame, entities: DataFrame,
         "virtual_host", "requests",
         F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"), F.col("_p")[2].alias("p99"),
     )
+
+
+def client_visits(facts: DataFrame, entities: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits: a client's requests to a virtual host without a pause of more than ``gap_minutes``.
+
+    A client is an address with a user agent; NULL is a value like any other.
+    Requests are first joined to visits within each day, so a busy client is
+    spread over its days, and visits that go on past midnight are joined after
+    that. The path texts are only looked up for the first request of a visit.
+    """
+    keys = ["virtual_host", "remoteip", "user_agent"]
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    named = with_texts(facts, entities, ("virtual_host", "user_agent")).select(*keys, "request_time", "size", "path")
+
+    def numbered(rows: DataFrame, partition: list, start: str, end: str) -> DataFrame:
+        order = Window.partitionBy(*partition).orderBy(start, end)
+        before = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        begins = before.isNull() | (F.col(start) > before + gap)
+        return rows.withColumn("_begins", begins.cast("int")).withColumn(
+            "_visit", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    day = F.to_date("request_time").alias("_day")
+    daily = numbered(named.withColumn("_day", day), [*keys, "_day"], "request_time", "request_time")
+    parts = daily.groupBy(*keys, "_day", "_visit").agg(
+        F.min("request_time").alias("start"), F.max("request_time").alias("end"),
+        F.count(F.lit(1)).alias("requests"), F.sum("size").alias("bytes"))
+    visits = numbered(parts.drop("_visit"), keys, "start", "end").groupBy(*keys, "_visit").agg(
+        F.min("start").alias("visit_start"), F.max("end").alias("visit_end"),
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")).drop("_visit")
+    same = F.lit(True)
+    first = visits.select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("visit_start").alias("_start"))
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    entries = named.join(first, same & (F.col("request_time") == F.col("_start")), "left_semi").select(
+        *keys, "request_time", "path").distinct()
+    paths = with_texts(entries, entities, ("path",)).groupBy(*keys, "request_time").agg(F.min("path").alias("entry_path"))
+    paths = paths.select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("request_time").alias("_start"), "entry_path")
+    return visits.join(paths, same & (F.col("visit_start") == F.col("_start")), "left").select(
+        *keys, "visit_start", "visit_end", "requests", "bytes", "entry_path")

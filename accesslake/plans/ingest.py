@@ -3,7 +3,7 @@
 Steps of one batch:
 
 1. classify every delivered line (parse, validate) and write the result once
-   to the batch's staging folder, so the regular-expression work is done a
+   to a scratch folder, so the regular-expression work is done a
    single time however many outputs read it;
 2. collect the dictionary candidates: text fields of storable lines, logging
    hosts (with their latest reported machine facts) and rejected texts;
@@ -12,9 +12,9 @@ Steps of one batch:
    host detail versions, facts with resolved ids, and the delivery record;
 5. commit the batch with its counters.
 
-A batch that fails before its commit is invisible to readers; running it again
-with the same batch id overwrites its partial output and, because ids depend
-only on the input and the committed dictionary, hands out the same ids.
+A batch that fails before its commit is invisible to readers; the next batch
+gets its number and overwrites its partial output. Because ids depend only on
+the input and the committed dictionary, a repeated batch hands out the same ids.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslake import model as M
-from accesslake.functions.jsonfields import iso_utc, json_text_object
+from accesslake.functions.jsonfields import iso_utc, json_string, json_text_object
 from accesslake.operators.classify import classify, typed_rows
 from accesslake.operators.entities import assign_ids, distinct_entities, entity_fanout, new_entities, resolve_ids
 from accesslake.operators.hosts import host_detail, latest_reports
@@ -45,14 +45,13 @@ STAT_KEYS = (
 )
 
 
-def _stage(store: Store, lines: DataFrame, batch: int, extra: list[str]) -> DataFrame:
-    """Classify ``lines`` once and write the result to the batch's staging folder."""
+def _stage(store: Store, lines: DataFrame, path: str, extra: list[str]) -> DataFrame:
+    """Classify ``lines`` once and write the result to ``path``."""
     cols = list(STAGED_COLUMNS) + extra
     df = classify(lines)
     if "received_at" not in lines.columns:
         df = df.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-    path = store.path("staging", batch)
-    df.select(*cols).write.mode("overwrite").parquet(path)
+    df.select(*cols).write.parquet(path)
     return store.spark.read.parquet(path)
 
 
@@ -70,8 +69,9 @@ def _bad_line_candidates(staged: DataFrame) -> DataFrame:
 
 
 def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None = None,
-                 batch: int | None = None, skip_known: bool = True, hostname_column: str | None = None,
-                 changes: DataFrame | None = None, replay: bool = False,
+                 skip_known: bool = True, hostname_column: str | None = None,
+                 changes: DataFrame | None = None, replay: bool = False, consumed: DataFrame | None = None,
+                 micro_batch: tuple[str, int] | None = None,
                  before_commit: Callable[[int], None] | None = None) -> dict:
     """Ingest already de-duplicated ``lines`` (line_no, host, received_at, line) as one batch.
 
@@ -80,17 +80,30 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
     column that already holds the host entity id (retried lines keep their
     original host). ``changes`` are further entry versions (id, type, value,
     detail, deleted) that commit together with the batch. ``replay`` counts the
-    lines as replayed rather than read. ``before_commit`` is called with the
-    batch id once all data is written, just before the commit. Returns the
-    batch's counters.
+    lines as replayed rather than read; ``consumed`` are the spool files
+    (spool_path, parked_at) they came from. ``micro_batch`` names the stream and
+    epoch the lines belong to; if the store has it already, the lines are read
+    but not stored again. ``before_commit`` is called with the batch id once all
+    data is written, just before the commit. Returns the batch's counters.
     """
+    if micro_batch and (done := store.taken(*micro_batch)):
+        # a stream's state is only saved for micro-batches that are read to the end
+        lines.write.format("noop").mode("overwrite").save()
+        return done.stats
+    with store.scratch() as scratch:
+        return _ingest(store, lines, host_reports, scratch, skip_known, hostname_column, changes, replay, consumed,
+                       micro_batch, before_commit)
+
+
+def _ingest(store: Store, lines: DataFrame, host_reports: DataFrame | None, scratch: str, skip_known: bool,
+            hostname_column: str | None, changes: DataFrame | None, replay: bool, consumed: DataFrame | None,
+            micro_batch: tuple[str, int] | None, before_commit: Callable[[int], None] | None) -> dict:
+    """The steps of ``ingest_batch``, with intermediate tables in the folder ``scratch``."""
     spark = store.spark
-    b = store.next_batch() if batch is None else batch
-    if store.is_committed(b):
-        return next((c.stats for c in store.commits() if c.batch == b), {})
+    b = store.next_batch()
     snapshot = store.entities()
     base_id = store.max_id()
-    if skip_known and store.data_batches() and store._exists(store.path("deliveries")):
+    if skip_known:
         # only deliveries inside this batch's line-number range can match; the
         # range is a pushed filter, so Parquet statistics skip the rest
         span = lines.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).first()
@@ -99,7 +112,7 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
             lines = lines.join(known, "line_no", "left_anti")
     extra = [hostname_column] if hostname_column else []
     keep = [c for c in lines.columns if c in STAGED_COLUMNS or c in extra]
-    staged = _stage(store, lines.select(*keep), b, extra)
+    staged = _stage(store, lines.select(*keep), f"{scratch}/lines", extra)
     typed = typed_rows(staged, "host", *extra)
 
     # dictionary candidates of this batch
@@ -122,9 +135,8 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
     )
     # new values with their ids, written once: the details below and the
     # entity write both read them, and the ranking must not run twice
-    ids_path = store.path("staging_ids", b)
-    assign_ids(new_entities(candidates, snapshot), base_id).write.mode("overwrite").parquet(ids_path)
-    fresh = spark.read.parquet(ids_path)
+    assign_ids(new_entities(candidates, snapshot), base_id).write.parquet(f"{scratch}/ids")
+    fresh = spark.read.parquet(f"{scratch}/ids")
 
     # detail of the new entries: host facts, or where and why a line was rejected
     host_ids = snapshot.where(F.col("type") == M.HOST_TYPE).select("value", "id").unionByName(
@@ -176,6 +188,8 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
     )
     store.write_facts(facts, b)
     store.write_deliveries(staged.select("line_no", "outcome"), b)
+    if consumed is not None:
+        store.write_consumed(consumed, b)
 
     counts = staged.agg(
         F.count(F.lit(1)).alias("lines_read"),
@@ -197,21 +211,29 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
         stats["lines_read"] = 0
     if before_commit is not None:
         before_commit(b)
-    store.commit(b, "ingest", top_id, stats)
+    store.commit(b, "ingest", top_id, stats, micro_batch=micro_batch)
     return stats
 
 
-def ingest_lines(store: Store, lines: DataFrame, host_reports: DataFrame | None = None,
-                 batch: int | None = None) -> dict:
+def ingest_lines(store: Store, lines: DataFrame, host_reports: DataFrame | None = None) -> dict:
     """Ingest raw rows of a log-line table: blank lines dropped, repeated line_no once."""
-    return ingest_batch(store, dedupe_deliveries(lines), host_reports, batch)
+    return ingest_batch(store, dedupe_deliveries(lines), host_reports)
 
 
 def stored_lines(store: Store, batches: list[int] | None = None) -> DataFrame:
-    """Stored lines with their texts: line_no, host, the six texts and the fact columns."""
-    facts = store.facts(batches).where(F.col("line_no").isNotNull())
-    named = with_texts(facts, store.entities(), M.FACT_ID_TYPES.keys())
+    """Stored lines with their texts: line_no (null for replayed and retried lines), host, the six texts and the fact columns."""
+    named = with_texts(store.facts(batches), store.entities(), M.FACT_ID_TYPES.keys())
     return named.select(
         "line_no", F.col("hostname").alias("host"), "virtual_host", "remoteip", "request_time", "method", "path",
         "query_string", "protocol", "status", "size", "duration_us", "referrer", "user_agent", "content_type",
     )
+
+
+def facts_with_agents(store: Store) -> DataFrame:
+    """Every stored fact with its texts and the kind of its user agent, where enrichment found one."""
+    agents = store.entities().where(F.col("type") == "user_agent").select(
+        F.col("id").alias("_agent"), json_string(F.col("detail"), "agent_type").alias("agent_type"))
+    facts = store.facts().join(agents, F.col("user_agent") == F.col("_agent"), "left")
+    return with_texts(facts, store.entities(), M.FACT_ID_TYPES.keys()).select(
+        "hostname", "virtual_host", "remoteip", "request_time", "method", "path", "query_string", "protocol", "status",
+        "size", "duration_us", "referrer", "user_agent", "content_type", "agent_type")

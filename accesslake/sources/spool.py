@@ -1,7 +1,6 @@
 """Spool files written by the park step, read back as one row per file.
 
-A parked file lives at ``<folder>/.../host=<host>/spool_name=<name>/`` and is
-written by a single task, so its whole text is one file; it is read whole
+A parked file lives at ``<folder>/.../<host>/<name>``; it is read whole
 (``wholetext``), giving the same shape as a table of spool files:
 spool_path (``<host>/<name>``), host, parked_at (file time) and body.
 """
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 def read_spool_folder(spark: SparkSession, folder: str) -> DataFrame:
     df = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     path = F.col("_metadata.file_path")
-    host = F.regexp_extract(path, r"/host=([^/]+)/", 1)
-    name = F.regexp_extract(path, r"/spool_name=([^/]+)/", 1)
+    host = F.url_decode(F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1))
+    name = F.regexp_extract(path, r"/([^/]+)$", 1)
     return df.select(
         F.concat(host, F.lit("/"), name).alias("spool_path"),
         host.alias("host"),

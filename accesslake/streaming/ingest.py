@@ -4,31 +4,35 @@ The stream first drops repeated deliveries with Structured Streaming's
 deduplication on ``line_no``; the seen keys live in the state store, spread
 over tasks by key and saved with each checkpoint, so a line delivered again in
 any later micro-batch is never taken twice, also across restarts. Every
-micro-batch then runs ``ingest_batch`` against the store as the earlier
-micro-batches left it, with the micro-batch id as store batch id:
+micro-batch then runs ``ingest_batch`` against the store as the earlier batches
+left it, and is committed under the stream's name and epoch:
 
-* a micro-batch that was committed to the store before a crash is skipped
-  when the stream replays it;
+* a micro-batch that was committed to the store before a crash is read again
+  but not stored again when the stream replays it;
 * one that crashed half-way is run again from scratch: its partial folders are
   overwritten and, since ids depend only on the input and the committed
-  dictionary, every value gets the id it would have had.
+  dictionary, every value gets the id it would have had;
+* other jobs may change the store between micro-batches.
 
 There is no watermark: lines of any age are taken.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from accesslake.operators.spool import parked_batches, spool_rows
+from accesslake.operators.spool import parked_batches, write_spool_files
 from accesslake.plans.ingest import STAT_KEYS, ingest_batch
 from accesslake.plans.store import Store
 from accesslake.sources.lines import has_text
 
+LOG = logging.getLogger(__name__)
+
 
 def deduplicated(lines: DataFrame) -> DataFrame:
     """Non-blank stream rows, each line_no once over the whole life of the stream."""
@@ -39,37 +43,40 @@ def park_batch(lines: DataFrame, spool_dir: str, epoch: int) -> int:
     """Write the lines of a micro-batch that could not be stored as spool files
     (one per source file, count line first) under ``spool_dir``; returns the
     number of lines parked."""
-    rows = spool_rows(lines)
-    ordered = rows.repartition("host", "spool_name").sortWithinPartitions(
-        "host", "spool_name", F.col("line_no").asc_nulls_first()).select("host", "spool_name", "line")
-    ordered.write.mode("overwrite").partitionBy("host", "spool_name").text(f"{spool_dir}/epoch={epoch}")
+    write_spool_files(lines, f"{spool_dir}/epoch={epoch}", f"{spool_dir}/_parking/epoch={epoch}")
     return int(parked_batches(lines).agg(F.sum("declared_rows")).first()[0] or 0)
 
 
 def start_ingest(lines: DataFrame, store: Store, checkpoint: str, host_reports: DataFrame | None = None,
-                 first_batch: int = 1, available_now: bool = True, processing_time: str | None = None,
+                 stream: str = "lines", available_now: bool = True, processing_time: str | None = None,
                  before_commit: Callable[[int], None] | None = None,
                  park_to: str | None = None) -> StreamingQuery:
     """Start the continuous ingest of stream ``lines`` into ``store``.
 
-    ``available_now`` consumes what is there and stops (for catch-up runs);
-    otherwise ``processing_time`` sets how long the stream waits for more
-    lines before it flushes a micro-batch. With ``park_to`` a micro-batch
-    whose ingest fails (the store is unreachable, say) is parked as spool
-    files there instead of stopping the stream; replaying the spool later
-    stores it. Parked lines are counted in the parked-lines counter.
+    ``stream`` names the stream in the store; each stream with a checkpoint of
+    its own needs its own name. ``available_now`` consumes what is there and
+    stops (for catch-up runs); otherwise ``processing_time`` sets how long the
+    stream waits for more lines before it flushes a micro-batch. With
+    ``park_to`` a micro-batch whose ingest fails (the store is unreachable,
+    say) is parked as spool files there instead of stopping the stream;
+    replaying the spool later stores it. Parked lines are counted in the
+    store's parked-lines counter, or only in the spool files' headers while the
+    store takes no commit either.
     """
 
     def run(batch: DataFrame, epoch: int) -> None:
-        b = first_batch + epoch
         try:
-            ingest_batch(store.refresh(), batch, host_reports, batch=b, skip_known=False,
+            ingest_batch(store.refresh(), batch, host_reports, skip_known=False, micro_batch=(stream, epoch),
                          before_commit=before_commit)
         except Exception:
             if park_to is None:
                 raise
             parked = park_batch(batch, park_to, epoch)
-            store.commit(b, "parked", store.refresh().max_id(), {"lines_parked": parked})
+            try:
+                store.refresh()
+                store.commit(store.next_batch(), "parked", store.max_id(), {"lines_parked": parked}, micro_batch=(stream, epoch))
+            except Exception:
+                LOG.exception("micro-batch %d is parked, but the store could not record it", epoch)
 
     writer = deduplicated(lines).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

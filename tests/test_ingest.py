@@ -9,8 +9,10 @@ from accesslake.operators.audit import audit_bad_lines, audit_references
 from accesslake.plans.ingest import ingest_batch, ingest_lines, stored_lines
 from accesslake.plans.jobs import rerun_added
 from accesslake.plans.store import Store
-from accesslake.sources.lines import deliveries
+from accesslake.sources.lines import deliveries, stream_lines
 from accesslake.sources.tables import read_table
+from accesslake.streaming.ingest import start_ingest
+from helpers import lines_frame
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +71,35 @@ def test_rerun_adds_nothing(ingested, spark, small):
     assert (added["facts_added"], added["entities_added"], added["bad_lines_added"]) == (0, 0, 0)
 
 
+def test_stream_goes_on_after_another_job_and_after_a_stop_past_the_commit(spark, workdir):
+    good = 'vh.example 10.0.0.1 1770000000000000 GET "/p" "" HTTP/1.1 200 10 99 "-" "UA/1" "text/html"'
+    store = Store.create(spark, f"{workdir}/store", spark.createDataFrame([(1, "x", "path", None)], "id long, value string, type string, detail string"))
+
+    def arrive(number):
+        frame = lines_frame(spark, [good]).withColumn("line_no", F.lit(number).cast("long"))
+        frame.coalesce(1).write.mode("append").parquet(f"{workdir}/lines")
+        return stream_lines(spark, f"{workdir}/lines", frame.schema)
+
+    start_ingest(arrive(1), store, f"{workdir}/checkpoint").awaitTermination()
+    store.refresh().compact()
+    start_ingest(arrive(2), store, f"{workdir}/checkpoint").awaitTermination()
+    assert stored_lines(store.refresh()).count() == 2
+
+    # the stream stops after the store's commit, before its own
+    real = store.commit
+
+    def stop_after(*args, **kwargs):
+        real(*args, **kwargs)
+        raise RuntimeError("stopped after the commit")
+
+    store.commit = stop_after
+    with pytest.raises(Exception, match="stopped after the commit"):
+        start_ingest(arrive(3), store, f"{workdir}/checkpoint").awaitTermination()
+    store.commit = real
+    start_ingest(arrive(4), store, f"{workdir}/checkpoint").awaitTermination()
+    assert sorted(r["line_no"] for r in stored_lines(store.refresh()).collect()) == [1, 2, 3, 4]
+
+
 def test_batch_interrupted_before_commit_is_redone_with_the_same_ids(spark, small):
     from accesslake.session import new_work_dir
 
@@ -76,7 +107,7 @@ def test_batch_interrupted_before_commit_is_redone_with_the_same_ids(spark, smal
     reports = read_table(spark, small, "host_reports")
     entities = read_table(spark, small, "entities")
     clean = Store.create(spark, new_work_dir(spark, "clean"), entities)
-    ingest_batch(clean, lines, reports, batch=1)
+    ingest_batch(clean, lines, reports)
 
     broken = Store.create(spark, new_work_dir(spark, "broken"), entities)
 
@@ -84,11 +115,11 @@ def test_batch_interrupted_before_commit_is_redone_with_the_same_ids(spark, smal
         raise RuntimeError("stopped before commit")
 
     with pytest.raises(RuntimeError):
-        ingest_batch(broken, lines, reports, batch=1, before_commit=stop)
+        ingest_batch(broken, lines, reports, before_commit=stop)
     broken.refresh()
     assert broken.committed_batches() == [0]
     assert broken.facts().count() == 0
-    ingest_batch(broken, lines, reports, batch=1)
+    ingest_batch(broken, lines, reports)
     a = sorted(map(tuple, clean.refresh().facts().drop("batch").collect()), key=str)
     b = sorted(map(tuple, broken.refresh().facts().drop("batch").collect()), key=str)
     assert a == b

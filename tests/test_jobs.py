@@ -12,7 +12,10 @@ from accesslake.operators.audit import audit_bad_lines
 from accesslake.operators.details import bad_line_details
 from accesslake.operators.retry import retry_backlog
 from accesslake.plans import jobs
+from accesslake.plans.ingest import ingest_lines, stored_lines
 from accesslake.plans.store import Store
+from accesslake.sources.spool import read_spool_folder
+from helpers import lines_frame
 
 ENTITY_SCHEMA = "id bigint, value string, type string, detail string"
 GOOD = ('vh.example 10.0.0.1 1770000000000000 GET "/p" "" HTTP/1.1 200 10 99 "-" "UA/1" "text/html"')
@@ -31,24 +34,23 @@ def test_retry_outcomes_and_versions(spark, workdir):
         (12, GOOD.replace("GET", "BREW"), "uninsertable_line", '{"hostnameId": 1, "error": "x", "keep": [1, 2]}'),
         (13, GOOD.replace("/p", "/q"), "uninsertable_line", '{"error": "no host"}'),
         (14, GOOD.replace("/p", "/r"), "uninsertable_line", '{"hostnameId": 1, "retriedAt": "2026-01-01T00:00:00"}'),
+        (15, "known as unparsable", "uninsertable_line", '{"hostnameId": 1}'),
+        (16, "known as unparsable", "unparsable_line", '{"hostnameId": 1}'),
     ])
-    facts = spark.createDataFrame([], "hostname bigint, virtual_host bigint, remoteip string, request_time timestamp_ntz, "
-                                  "method string, protocol string, path bigint, query_string bigint, status smallint, "
-                                  "size bigint, duration_us bigint, referrer bigint, user_agent bigint, content_type bigint")
-    out = {r["id"]: (r["outcome"], r["error"])
-           for r in jobs.retry_job(spark, workdir, ents, facts, dt.datetime(2026, 5, 1)).collect()}
+    store = Store.create(spark, workdir, ents)
+    out = {r["id"]: (r["outcome"], r["error"]) for r in jobs.retry_job(store, dt.datetime(2026, 5, 1)).collect()}
     assert out == {10: ("stored", None), 11: ("unparsable", None), 12: ("failed", "invalid_method"),
-                   13: ("failed", "missing_host")}
-    store = Store(spark, workdir)
+                   13: ("failed", "missing_host"), 15: ("unparsable", None)}
     snap = {r["id"]: r for r in store.entities().collect()}
-    assert 10 not in snap
+    assert 10 not in snap and 15 not in snap
+    assert snap[16]["type"] == "unparsable_line"
     assert snap[11]["type"] == "unparsable_line"
     d12 = json.loads(snap[12]["detail"])
     assert d12 == {"hostnameId": 1, "error": "invalid_method", "keep": [1, 2], "retriedAt": "2026-05-01T00:00:00.000000"}
     assert snap[14]["detail"] == '{"hostnameId": 1, "retriedAt": "2026-01-01T00:00:00"}'
     f = store.facts().collect()
     assert len(f) == 1 and f[0]["hostname"] == 1
-    new_values = {r["value"] for r in store.entities().where(F.col("id") > 14).collect()}
+    new_values = {r["value"] for r in store.entities().where(F.col("id") > 16).collect()}
     assert new_values == {"vh.example", "/p", "UA/1", "text/html"}
 
 
@@ -130,10 +132,17 @@ def test_purge_removes_whole_days_before_the_cutoff(spark, workdir):
                                   "hostname bigint, virtual_host bigint, remoteip string, request_time timestamp_ntz, "
                                   "method string, protocol string, path bigint, query_string bigint, status smallint, "
                                   "size bigint, duration_us bigint, referrer bigint, user_agent bigint, content_type bigint")
-    r = jobs.purge_job(spark, workdir, ents, facts, dt.date(2026, 4, 16), 61).first()
+    store = Store.create(spark, workdir, ents, facts)
+    r = jobs.purge_job(store, dt.date(2026, 4, 16), 61).first()
     assert (r["cutoff"], r["purged_rows"], r["kept_rows"]) == (dt.datetime(2026, 2, 14), 2, 2)
     assert Store(spark, workdir).entities().count() == 1
 
+    # an old line that arrives after the purge stays until the next one
+    late = GOOD.replace("1770000000000000", "1767225600000000")
+    ingest_lines(store, lines_frame(spark, [late]))
+    assert store.facts().count() == 3
+    assert jobs.purge_job(store, dt.date(2026, 4, 16), 61).first()["purged_rows"] == 1
+
 
 def test_json_helpers(spark):
     df = spark.createDataFrame([('{"a": 1, "b": "x", "c": [1]}',), ('{"a": "1", "b": 2}',), ("[]",), (None,),
@@ -167,7 +176,9 @@ def test_duration_interval(spark):
     got = [r["d"] for r in df.select(duration(F.col("us")).alias("d")).collect()]
     assert got[0] == dt.timedelta(microseconds=7361204168)
     assert got[1] == dt.timedelta(microseconds=1)
-    assert got[2] is None
+    assert got[2] == dt.timedelta(microseconds=10**18)
+    text = df.select(duration(F.lit(2**63 - 1)).cast("string").alias("d")).first()["d"]
+    assert text == "INTERVAL '106751991 04:00:54.775807' DAY TO SECOND"
 
 
 def test_compaction_keeps_the_snapshot(spark, workdir):
@@ -180,5 +191,79 @@ def test_compaction_keeps_the_snapshot(spark, workdir):
     before = sorted(map(tuple, store.entities().collect()), key=str)
     assert before == [(1, "path", "a", '{"k": 1}'), (3, "host", "h", None)]
     store.compact()
-    assert store.dictionary_batches() == [2]
+    assert store.data_batches() == [2]
     assert sorted(map(tuple, store.entities().collect()), key=str) == before
+
+
+def test_sources_with_the_same_first_line_are_parked_and_replayed_without_loss(spark, workdir):
+    # made up for the test: two source files of one host that begin alike
+    lines = spark.createDataFrame(
+        [(1, "h1", "h1/a.log", "-"), (2, "h1", "h1/a.log", GOOD), (3, "h1", "h1/b.log", "-"), (4, "h1", "h1/b.log", GOOD),
+         (5, "h1", "h1/b.log", GOOD.replace("/p", "/q"))], "line_no bigint, host string, source_file string, line string")
+    assert jobs.park_job(spark, workdir, lines).count() == 2
+    files = read_spool_folder(spark, f"{workdir}/spool").cache()
+    body = files.first()["body"].split("\n")
+    assert files.count() == 1 and body[0] == "5" and sorted(body[1:]) == sorted(["-", "-", GOOD, GOOD, GOOD.replace("/p", "/q")])
+    store = Store.create(spark, f"{workdir}/store", entities(spark, [(1, "x", "path", None)]))
+    assert sorted(r["outcome"] for r in jobs.replay_job(store, files).collect()) == ["stored"] * 3 + ["unparsable"] * 2
+    assert stored_lines(store).count() == 3
+    assert jobs.replay_job(store, files).count() == 0 and stored_lines(store).count() == 3
+
+
+def test_files_parked_twice_under_one_name_are_both_replayed_and_empty_ones_consumed(spark, workdir):
+    t = dt.datetime(2026, 5, 1)
+    files = spark.createDataFrame([("h/parked-aa.log", "h", t, f"1\n{GOOD}"), ("h/parked-aa.log", "h", t + dt.timedelta(hours=1), f"1\n{GOOD}"),
+                                   ("h/parked-bb.log", "h", t, "0\n"), ("h/sub/parked-cc.log", "h", t, f"1\n{GOOD}")],
+                                  "spool_path string, host string, parked_at timestamp_ntz, body string")
+    store = Store.create(spark, workdir, entities(spark, [(1, "x", "path", None)]))
+    assert jobs.replay_job(store, files).count() == 2
+    assert stored_lines(store).count() == 2
+    assert store.consumed().count() == 3
+
+
+def test_jobs_in_turn_on_one_store(spark, workdir):
+    # made up for the test
+    bad = GOOD.replace("GET", "BREW")
+    store = Store.create(spark, workdir, entities(spark, [(1, "UA/1", "user_agent", None), (2, "web01-test", "host", None)]))
+    t = dt.datetime(2026, 5, 1)
+    reports = spark.createDataFrame([("web02", "Linux", "6", "#1", "x86_64", None, t)], "host string, sysname string, release string, "
+                                    "version string, machine string, domainname string, reported_at timestamp_ntz")
+    lookups = spark.createDataFrame([("UA/1", t, 200, '{"agent_type": "Browser"}')],
+                                    "user_agent string, fetched_at timestamp_ntz, http_status int, body string")
+    spooled = spark.createDataFrame([("h/parked-aa.log", "h", t, f"1\n{GOOD}")],
+                                    "spool_path string, host string, parked_at timestamp_ntz, body string")
+    lines = lines_frame(spark, [GOOD, bad, "junk"])
+    steps = [lambda: ingest_lines(store, lines), lambda: jobs.upsert_hosts_job(store, reports), lambda: jobs.enrich_job(store, lookups),
+             lambda: jobs.retry_job(store, t), lambda: jobs.replay_job(store, spooled), lambda: store.compact(),
+             lambda: jobs.purge_job(store, dt.date(2026, 4, 16), 1), lambda: jobs.prune_entities_job(store)]
+    facts = []
+    for step in steps:
+        step()
+        ents = store.entities()
+        assert ents.count() == ents.select("type", "value").distinct().count() == ents.select("id").distinct().count()
+        facts.append(store.facts().count())
+    assert facts == [1, 1, 1, 1, 2, 2, 0, 0]
+    left = {(r["type"], r["value"]) for r in store.entities().collect()}
+    assert left == {("host", "web01-test"), ("host", "web02"), ("host", "h"), ("uninsertable_line", bad), ("unparsable_line", "junk")}
+    assert [c.stats["lines_read"] for c in store.commits() if c.kind == "ingest"] == [3, 0, 0]
+    ingest_lines(store, lines)  # taken before the compaction: adds nothing
+    assert store.facts().count() == 0
+
+
+def test_condition_on_batches_does_not_grow(spark, workdir):
+    store = Store.create(spark, workdir, entities(spark, [(1, "x", "path", None)]))
+    few = None
+    for i in range(1, 13):
+        store.commit(i, "parked" if i == 2 else "edit", 1)
+        few = few or (str(store.visible()) if i == 3 else None)
+    assert len(str(store.visible())) <= len(few) + 2
+
+
+def test_text_files_are_ingested_once(spark, workdir):
+    store = Store.create(spark, f"{workdir}/store", entities(spark, [(1, "x", "path", None)]))
+    spark.createDataFrame([(GOOD,), (GOOD,), ("  ",), ("junk",)], "value string").coalesce(1).write.text(f"{workdir}/logs/web01")
+    assert jobs.ingest_text_job(store, f"{workdir}/logs")["lines_inserted"] == 2
+    assert jobs.ingest_text_job(store, f"{workdir}/logs")["lines_read"] == 0
+    spark.createDataFrame([(GOOD,)], "value string").coalesce(1).write.text(f"{workdir}/logs/web02")
+    assert jobs.ingest_text_job(store, f"{workdir}/logs")["lines_inserted"] == 1
+    assert sorted(r["host"] for r in stored_lines(store).collect()) == ["web01", "web01", "web02"]
