@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslake.llm.tables import written
+from accesslake.session import written
+
 
 
 def _star(links: DataFrame, large: bool) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.llm.quotient_filter import CountingQuotientFilter
-from accesslake.llm.tables import written
+from accesslake.session import written
 
 #: Fingerprints are split by their leading bits into this many ranges, merged independently.
 RANGE_BITS = 10

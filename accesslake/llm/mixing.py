@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslake.llm.tables import word_count, written
+from accesslake.llm.tables import word_count
+from accesslake.session import written
 
 #: Bits of the hash that each histogram splits, and the number of histograms.
 BITS, LEVELS = 12, 4

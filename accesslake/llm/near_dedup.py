@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from accesslake.llm.components import components
 from accesslake.llm.shingles import mixed, shingle_sets
-from accesslake.llm.tables import written
+from accesslake.session import written
 
 #: Levels of a tree that every document follows, and further levels for crowded nodes.
 FIRST_LEVELS, LEVELS = 2, 8
@@ -172,7 +172,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) ->
         F.min("doc").alias("doc"))
     distinct = distinct.select("doc", (F.col("low") + F.col("high") - F.col("doc")).alias("partner"))
     wanted = distinct.union(distinct.select("doc", "doc").distinct())
-    texts = written(wanted, "near-pairs").join(docs.select(F.col("doc_id").alias("partner"), "text"), "partner")
+    texts = written(wanted, "near-pairs").hint("merge").join(docs.select(F.col("doc_id").alias("partner"), "text"), "partner")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, "doc"):
@@ -203,6 +203,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     described = written(describe(docs, words, trees), "near-sets")
     classes = written(described.where("digest is not null").groupBy("digest", "signature").agg(F.min("doc_id").alias("doc")), "near-classes")
     leaves, links = small_nodes(classes.select("doc", "signature"), trees)
+    # only documents that share a node with another can be compared: their texts are set apart once
+    compared = leaves.select("doc").union(links.select("doc")).union(links.select("partner")).distinct()
+    texts = written(docs.join(compared.hint("merge"), F.col("doc_id") == F.col("doc"), "left_semi"), "near-texts")
     spread = math.sqrt(similarity * (1 - similarity) / (trees * LEVELS))
     confirmed = None
     for number in range(ROUNDS):
@@ -211,7 +214,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
         else:
             grouped = leaves.join(groups, F.col("doc") == F.col("node_id"), "left").withColumn("group", F.coalesce("component", "doc"))
             pairs = propose(grouped, similarity - 4 * spread, first=False)
-        found = written(confirm(pairs, docs, words, similarity), "near-links")
+        found = written(confirm(pairs, texts, words, similarity), "near-links")
         confirmed = found if confirmed is None else confirmed.union(found)
         groups = components(confirmed).withColumnRenamed("node", "node_id")
     members = classes.join(groups, F.col("doc") == F.col("node_id"), "left").select(

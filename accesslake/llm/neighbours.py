@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.llm.kdtree import KdTree, distances_to_boxes
-from accesslake.llm.tables import written
+from accesslake.session import written
 
 #: Projected dimensions; an even number, for which the chi-square distribution has a short formula.
 DIMENSIONS = 8

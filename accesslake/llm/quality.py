@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslake.llm.label_model import fit_label_model
-from accesslake.llm.tables import written
+from accesslake.session import written
 
 FEATURES = 1 << 17
 #: Scorers are fitted on about this many documents, drawn by a hash of doc_id.

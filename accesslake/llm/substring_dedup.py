@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from accesslake.llm.near_dedup import _groups
 from accesslake.llm.shingles import mixed
 from accesslake.llm.suffixes import repeated, words_of
-from accesslake.llm.tables import written
+from accesslake.session import written
 
 #: Bytes of the short strings whose hashes choose a window's key.
 GRAM = 24

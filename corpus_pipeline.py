@@ -13,8 +13,8 @@ from accesslake.llm.mixing import take_mix
 from accesslake.llm.near_dedup import drop_near_copies
 from accesslake.llm.packing import pack_documents
 from accesslake.llm.quality import drop_rejected
-from accesslake.llm.tables import written
 from accesslake.llm.tokens import tokenizer_file
+from accesslake.session import written
 from accesslake.sources.tables import read_table
 
 
