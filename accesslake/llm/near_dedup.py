@@ -30,7 +30,7 @@ FIRST_LEVELS, LEVELS = 2, 8
 NODE = 400
 #: Partners that a document proposes in one node at first. Later rounds propose
 #: the best partner in every group that the document is not linked with yet.
-PARTNERS = 3
+PARTNERS = 2
 ROUNDS = 2
 _BLOCK = 1 << 14
 

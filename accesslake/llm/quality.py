@@ -121,14 +121,18 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """
     known = labels.where(F.col("toxic").isNotNull())
     share = min(1.0, LABELLED_DOCUMENTS / max(1, known.count()))
-    drawn = known.where(_draw("doc_id", "labelled") < share)
-    measured = described(docs)
-    sample = written(measured.select("doc_id", "words", "stems").join(drawn.select("doc_id", "toxic"), "doc_id"), "quality-labelled")
+    # documents are drawn before they are measured
+    drawn = _draw("doc_id", "labelled") < share
+    sample = described(docs.where(drawn)).select("doc_id", "words", "stems").join(known.where(drawn).select("doc_id", "toxic"), "doc_id")
+    sample = written(sample, "quality-labelled")
     aspects = {"junk": junk_votes(), "abuse": abuse_votes(sample.drop("toxic"), sample.select("doc_id", "toxic"))}
-    voted = measured.select("*", *(v.alias(f"{a}_{n}") for a, votes in aspects.items() for n, v in votes.items()))
+
+    def voted(some: DataFrame) -> DataFrame:
+        return described(some).select("*", *(v.alias(f"{a}_{n}") for a, votes in aspects.items() for n, v in votes.items()))
+
     columns = {a: [f"{a}_{n}" for n in votes] for a, votes in aspects.items()}
     # at most three opinions for each labeller, whatever the number of documents
-    patterns = voted.groupBy(*columns["junk"], *columns["abuse"]).count().toPandas()
+    patterns = voted(docs).groupBy(*columns["junk"], *columns["abuse"]).count().toPandas()
     total = int(patterns["count"].sum())
     if not total:
         return QualityModel({})
@@ -136,8 +140,8 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         votes, counts = patterns[names].to_numpy(np.int64), patterns["count"].to_numpy(np.float64)
         patterns[aspect] = fit_label_model(votes, counts).posterior(votes)
     beliefs = docs.sparkSession.createDataFrame(patterns.drop(columns="count"))
-    chosen = voted.where(_draw("doc_id", "training") < min(1.0, TRAINING_DOCUMENTS / total))
-    judged = chosen.join(F.broadcast(beliefs), [c for names in columns.values() for c in names])
+    chosen = docs.where(_draw("doc_id", "training") < min(1.0, TRAINING_DOCUMENTS / total))
+    judged = voted(chosen).join(F.broadcast(beliefs), [c for names in columns.values() for c in names])
     training = written(features(judged, *aspects), "quality-training")
     return QualityModel({aspect: _fitted(training, aspect) for aspect in aspects})
 
