@@ -11,6 +11,7 @@ deep-shallow suffix sorting.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,20 +112,24 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, runs in zip(*(batch[c] for c in ("doc_id", "text", "runs")), strict=True):
-                chosen = [r for r in runs.as_py() or [] if (r["places"] > PLACES) == frequent]
-                if not chosen:
+            runs = batch["runs"]
+            first, *columns = runs.offsets.to_numpy(), *(runs.values.field(i).to_numpy() for i in range(4))
+            for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
+                begins, windows, keys, places = (c[first[i]:first[i + 1]] for c in columns)
+                chosen = (places > PLACES) == frequent
+                if not chosen.any():
                     continue
-                data = _bytes(text.as_py())
+                begins, windows, keys = begins[chosen], windows[chosen], keys[chosen]
+                data = _bytes(batch["text"][i].as_py())
                 if frequent:
-                    starts = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in chosen])
-                    columns = [pa.array(_hash(words_of(data), length)[starts].view(np.int64)), pa.array(starts)]
-                    yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()] * len(starts), pa.int64()), *columns], ["doc_id", "key", "start"])
+                    starts = np.concatenate([np.arange(a, a + n) for a, n in zip(begins, windows, strict=True)])
+                    rest = [pa.array(_hash(words_of(data), length)[starts].view(np.int64)), pa.array(starts)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), doc_id)), *rest], ["doc_id", "key", "start"])
                 else:
-                    parts = [data[r["start"]:r["start"] + r["windows"] + length - 1] for r in chosen]
+                    parts = [data[a:a + n + length - 1] for a, n in zip(begins.tolist(), windows.tolist(), strict=True)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc_id.as_py()] * len(parts), pa.int64()), pa.array([r["key"] for r in chosen], pa.int64()),
-                         pa.array([r["start"] for r in chosen], pa.int64()), pa.array(parts, pa.binary())], ["doc_id", "key", "start", "part"])
+                        [pa.array(np.full(len(parts), doc_id)), pa.array(keys), pa.array(begins), pa.array(parts, pa.binary())],
+                        ["doc_id", "key", "start", "part"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -148,20 +153,29 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _ranges(parts: pa.Table, length: int) -> pa.RecordBatch:
-    """The repeated ranges among whole key groups of byte strings."""
-    strings = parts["part"].to_pylist()
-    sizes = np.array([len(x) for x in strings])
-    begins = np.cumsum(sizes) - sizes
-    windows = sizes - length + 1
-    firsts = np.cumsum(windows) - windows
-    starts = np.arange(int(windows.sum())) + np.repeat(begins - firsts, windows)
-    marks = repeated(words_of(b"".join(strings)), starts, length)
-    ids, offsets = parts["doc_id"].to_numpy(), parts["start"].to_numpy()
-    found: list[tuple[int, int, int]] = []
-    some = np.flatnonzero(np.add.reduceat(marks, firsts))
-    for i in some.tolist():
-        low, high = _spans(marks[firsts[i]:firsts[i] + windows[i]], length)
-        found += [(int(ids[i]), int(offsets[i] + a), int(offsets[i] + b)) for a, b in zip(low, high, strict=True)]
+    """The repeated ranges among whole key groups of byte strings.
+
+    A string that occurs twice as a whole is repeated from end to end. One of
+    its kind is still sorted with the others of its key, if there are any.
+    """
+    keys, strings = parts["key"].to_pylist(), parts["part"].to_pylist()
+    copies = Counter(zip(keys, strings, strict=True))
+    kinds = Counter(key for key, _ in copies)
+    sorted_ones = [one for one, n in copies.items() if kinds[one[0]] > 1 or n == 1]
+    covered = {one: [(0, len(one[1]))] for one, n in copies.items() if n > 1}
+    if sorted_ones:
+        sizes = np.array([len(string) for _, string in sorted_ones])
+        begins = np.cumsum(sizes) - sizes
+        windows = sizes - length + 1
+        firsts = np.cumsum(windows) - windows
+        starts = np.arange(int(windows.sum())) + np.repeat(begins - firsts, windows)
+        marks = repeated(words_of(b"".join(string for _, string in sorted_ones)), starts, length)
+        for i in np.flatnonzero(np.add.reduceat(marks, firsts)).tolist():
+            low, high = _spans(marks[firsts[i]:firsts[i] + windows[i]], length)
+            covered.setdefault(sorted_ones[i], list(zip(low.tolist(), high.tolist(), strict=True)))
+    found = [(doc_id, start + a, start + b)
+             for doc_id, start, one in zip(parts["doc_id"].to_pylist(), parts["start"].to_pylist(), zip(keys, strings, strict=True), strict=True)
+             for a, b in covered.get(one, ())]
     columns = zip(*found, strict=True) if found else [[]] * 3
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
 
