@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,19 +108,18 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: Column) -> DataFrame:
     rows = docs.select("doc_id", *keep, F.when(readable, F.col("text")).alias("text"))
     others = [f for f in rows.schema.fields if f.name != "text"]
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            out = batch.drop(columns="text")
-            known = batch["text"].notna().to_numpy() & bool(model.languages)
-            names, scores = np.full(len(batch), "und", object), np.zeros(len(batch))
+            texts = batch["text"].to_pylist()
+            known = np.array([t is not None and bool(model.languages) for t in texts], bool)
+            names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
             if known.any():
-                total = _score(batch["text"][known].tolist(), model)
-                best = total.argmax(axis=1)
-                odds = np.exp(total - total.max(axis=1, keepdims=True))
-                names[known] = np.array(model.languages, object)[best]
-                scores[known] = 1 / odds.sum(axis=1)
-            yield out.assign(lang_pred=names, score=scores)
+                total = _score([t for t, k in zip(texts, known, strict=True) if k], model)
+                names[known] = np.array(model.languages, object)[total.argmax(axis=1)]
+                scores[known] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            columns = [batch[f.name] for f in others] + [pa.array(names, pa.string()), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, [f.name for f in others] + ["lang_pred", "score"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others) + ", lang_pred string, score double"
-    return rows.mapInPandas(predict, schema)
+    return rows.mapInArrow(predict, schema)

@@ -195,13 +195,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
     lead to) and kept (true for that document). Documents with the same shingle
-    set are one document to the search. A document without words is linked with
-    nothing. doc_id must identify a document and not be null.
+    set are one document to the search. A document without words or without a doc_id is
+    linked with nothing. Rows equal in doc_id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     trees = trees_for(similarity, recall)
     described = written(describe(docs, words, trees), "near-sets")
-    classes = written(described.where("digest is not null").groupBy("digest", "signature").agg(F.min("doc_id").alias("doc")), "near-classes")
+    classes = written(described.where("digest is not null and doc_id is not null").groupBy("digest", "signature").agg(F.min("doc_id").alias("doc")), "near-classes")
     leaves, links = small_nodes(classes.select("doc", "signature"), trees)
     # only documents that share a node with another can be compared: their texts are set apart once
     compared = leaves.select("doc").union(links.select("doc")).union(links.select("partner")).distinct()
@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
         "digest", F.coalesce("component", "doc").alias("component_id"))
     joined = described.select("doc_id", "n_shingles", "digest").join(members, "digest", "left")
     component = F.coalesce("component_id", "doc_id")
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:

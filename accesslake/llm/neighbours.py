@@ -84,12 +84,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
 
     Candidates are all rows but the query's own. Returns query_id, rank (from
     1), vec_id and score, the Euclidean distance in double precision; ties go to
-    the smaller vec_id. Vectors that are null, zero, not finite or of another
-    length than most take no part. Of equal vectors only the k + 1 with the
+    the smaller vec_id. Vectors that are null, zero, not finite, without a vec_id
+    or of another length than most take no part. Of equal vectors only the k + 1 with the
     smallest ids can be results, and only those are indexed.
     """
     spark = vectors.sparkSession
-    usable = vectors.where(_usable(F.col("embedding"))).select(
+    usable = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     length = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if length is None:
