@@ -10,6 +10,8 @@ scorer over hashed features. The scorer then judges every document.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -141,7 +143,10 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         patterns[aspect] = fit_label_model(votes, counts).posterior(votes)
     beliefs = docs.sparkSession.createDataFrame(patterns.drop(columns="count"))
     chosen = docs.where(_draw("doc_id", "training") < min(1.0, TRAINING_DOCUMENTS / total))
-    judged = voted(chosen).join(F.broadcast(beliefs), [c for names in columns.values() for c in names])
+    votes = [c for names in columns.values() for c in names]
+    # null-safe equality: plain equality would add a filter on the votes, which measures every text again
+    same = reduce(and_, (F.col(f"voted.{c}").eqNullSafe(F.col(f"known.{c}")) for c in votes))
+    judged = voted(chosen).alias("voted").join(F.broadcast(beliefs.alias("known")), same).drop(*(F.col(f"known.{c}") for c in votes))
     training = written(features(judged, *aspects), "quality-training")
     return QualityModel({aspect: _fitted(training, aspect) for aspect in aspects})
 
