@@ -125,7 +125,8 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     share = min(1.0, LABELLED_DOCUMENTS / max(1, known.count()))
     # documents are drawn before they are measured
     drawn = _draw("doc_id", "labelled") < share
-    sample = described(docs.where(drawn)).select("doc_id", "words", "stems").join(known.where(drawn).select("doc_id", "toxic"), "doc_id")
+    labelled = docs.where(drawn).select("doc_id", "text").join(known.where(drawn).select("doc_id", "toxic"), "doc_id")
+    sample = described(labelled, "toxic").select("doc_id", "toxic", "words", "stems")
     sample = written(sample, "quality-labelled")
     aspects = {"junk": junk_votes(), "abuse": abuse_votes(sample.drop("toxic"), sample.select("doc_id", "toxic"))}
 
