@@ -30,6 +30,8 @@ DIMENSIONS = 8
 CONFIDENCE = 0.99
 #: Cells are laid out on about this many vectors and hold about CELL vectors, in leaves of LEAF.
 SAMPLE, CELL, LEAF = 100_000, 8_192, 32
+#: Leaves that a search verifies before its first test; it tests again after twice as many each time.
+FIRST_LEAVES = 4
 #: Queries that a task searches a cell for.
 QUERIES = 20_000
 
@@ -63,18 +65,18 @@ def search(vectors: np.ndarray, ids: np.ndarray, weights: np.ndarray, queries: p
         query = np.asarray(vector, float)
         bounds = distances_to_boxes(query @ weights, low, high)
         best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-        for leaf in np.argsort(bounds, kind="stable"):
-            if chi_square(bounds[leaf] / max(radius, 1e-300) ** 2) >= CONFIDENCE:
-                break
-            rows = slice(starts[leaf], ends[leaf])
-            others = ids[rows] != query_id
-            distances = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))[others]
-            best_ids, best = np.r_[best_ids, ids[rows][others]], np.r_[best, distances]
+        leaves, at, step = np.argsort(bounds, kind="stable"), 0, FIRST_LEAVES
+        while at < len(leaves) and chi_square(bounds[leaves[at]] / max(radius, 1e-300) ** 2) < CONFIDENCE:
+            rows = np.concatenate([np.arange(starts[i], ends[i]) for i in leaves[at:at + step]])
+            rows = rows[ids[rows] != query_id]
+            distances = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
+            best_ids, best = np.r_[best_ids, ids[rows]], np.r_[best, distances]
             if len(best) > k:
                 top = np.lexsort((best_ids, best))[:k]
                 best_ids, best = best_ids[top], best[top]
             if len(best) == k:
                 radius = min(radius, best.max())
+            at, step = at + step, 2 * step
         results.append(pd.DataFrame({"query_id": query_id, "vec_id": best_ids, "score": best}))
     return pd.concat(results) if results else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
