@@ -137,14 +137,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, stream = encoder(tokenizer), None
-        stops = np.array(sorted({ids[-1] for mark in ".!?" if len(ids := encode.tokenizer.encode("a" + mark, add_special_tokens=False).ids)}))
+        stops = np.zeros(encode.tokenizer.get_vocab_size(), bool)  # ids that end a sentence
+        for mark in ".!?":
+            stops[encode.tokenizer.encode("a" + mark, add_special_tokens=False).ids[-1:]] = True
         for batch in batches:
             stream = stream or _Stream(batch["part"][0].as_py() << 32, window)
             for low in range(0, batch.num_rows, 256):
                 rows = batch.slice(low, 256)
                 texts = [x or "" for x in rows["text"].to_pylist()]
                 for doc_id, ids in zip(rows["doc_id"].to_pylist(), encode.encode(texts), strict=True):
-                    sentence_ends = np.flatnonzero(np.isin(ids, stops)) + 1
+                    sentence_ends = np.flatnonzero(stops[ids]) + 1
                     stream.add(doc_id, np.append(ids, ids.dtype.type(end_id)), sentence_ends)
                     if stream.size >= BLOCK:
                         yield _rows(stream.cut(last=False))
