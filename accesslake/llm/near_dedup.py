@@ -1,16 +1,17 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
-A document is its set of word shingles. In each of several independent trees it
-follows a path: at every level a random order of all shingles picks the
-document's smallest one, and documents with the same choice go on together. Two
-documents of similarity s stay together for d levels with chance s^d. Nodes with
-few documents are compared exhaustively, larger ones branch on. The number of
-trees is chosen so that a pair at the threshold is compared with the wanted
-chance. Every proposed pair is confirmed on the full sets of both whole texts.
+A document is its set of word shingles. It follows several paths: at every level
+a random order of all shingles picks the document's smallest one, and documents
+with the same choice go on together. Two documents of similarity s stay together
+for d levels with chance s^d. In nodes with few documents all are compared. Crowded
+nodes branch on by further levels. A node that does not fall
+apart is cut into blocks. Every proposed pair is confirmed on the
+full sets of both whole texts.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 from collections.abc import Iterator
@@ -24,20 +25,18 @@ from accesslake.llm.components import components
 from accesslake.llm.shingles import mixed, shingle_sets
 from accesslake.session import written
 
-#: Levels of a tree that every document follows, and further levels for crowded nodes.
-FIRST_LEVELS, LEVELS = 2, 8
-#: Documents that a node may hold to be compared exhaustively.
+#: Levels of a path from one node to the next, and levels that the signature has orders for.
+STEP, LEVELS = 2, 8
+#: Documents that a node may hold to be compared in one go.
 NODE = 400
-#: Partners that a document proposes in one node at first. Later rounds propose
-#: the best partner in every group that the document is not linked with yet.
+#: Partners that a document proposes in one node at first.
 PARTNERS = 2
-ROUNDS = 2
 _BLOCK = 1 << 14
 
 
 def trees_for(similarity: float, recall: float) -> int:
-    """Trees with which a pair of that similarity meets at least once with chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**FIRST_LEVELS))
+    """Paths with which a pair of that similarity meets at least once with chance ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**STEP))
 
 
 def signature(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -68,42 +67,53 @@ def describe(docs: DataFrame, words: int, trees: int) -> DataFrame:
         describe_batch, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def _steps(tree: str, first: int, last: int) -> F.Column:
-    """The choices of a signature at the levels ``first`` to ``last`` (excluded) of a tree."""
-    return F.expr(f"substring(signature, 4 * ({tree} * {LEVELS} + {first}) + 1, {4 * (last - first)})")
+def branched(rows: DataFrame, trees: int, level: int) -> DataFrame:
+    """Rows (parent, node, doc, group): the documents of ``rows`` (node, doc, group, signature) follow ``trees`` paths out of their node."""
+    choices = F.expr(f"substring(signature, 4 * (tree * {LEVELS} + {level}) + 1, {4 * STEP})")
+    paths = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    return paths.select(F.col("node").alias("parent"), F.xxhash64("node", "tree", choices).alias("node"), "doc", "group")
 
 
-def small_nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
-    """Rows (node, doc, signature) of nodes with 2 to NODE documents, and links (doc, partner) inside crowded nodes.
+def _sized(rows: DataFrame) -> DataFrame:
+    """``rows`` (parent, node, doc, group) of nodes with several groups, with their size and the ordered pairs of unlike groups."""
+    members = rows.groupBy("node", "group").agg(F.count("*").alias("members"))
+    sizes = members.groupBy("node").agg(F.sum("members").alias("size"), F.sum(F.col("members") * F.col("members")).alias("alike"))
+    sizes = sizes.select("node", "size", (F.col("size") * F.col("size") - F.col("alike")).alias("unlike")).where("unlike > 0")
+    return rows.join(sizes, "node")
 
-    A crowded node branches on by two more levels at a time. Its documents are
-    also linked to its smallest one, so that copies that part later on stay
-    candidates. What is still crowded at the last level is cut into blocks.
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Rows (node, doc, group) of crowded nodes, cut into blocks."""
+    sizes = rows.groupBy("node").agg(F.count("*").alias("size"))
+    block = F.pmod(F.xxhash64("doc"), F.ceil(2 * F.col("size") / NODE))
+    return rows.join(sizes, "node").select(F.xxhash64("node", block).alias("node"), "doc", "group")
+
+
+def small_nodes(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (node, doc, group) of nodes small enough to compare all their documents, from ``rows`` (parent, node, doc, group).
+
+    Crowded nodes branch on for as long as that at least halves the pairs to
+    compare. The others are cut into blocks.
     """
-    paths = sets.select("doc", "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    paths = paths.select("doc", "tree", F.xxhash64("tree", _steps("tree", 0, FIRST_LEVELS)).alias("node"))
-    small, links = [], []
-    for level in range(FIRST_LEVELS, LEVELS + 1, 2):
-        sizes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc").alias("centre")).where("size > 1")
-        nodes = written(paths.join(sizes, "node"), "near-nodes")
-        small.append(nodes.where(F.col("size") <= NODE).select("node", "doc"))
-        crowded = nodes.where(F.col("size") > NODE)
+    nodes = written(_sized(rows), "near-nodes")
+    small, whole = [nodes.where(F.col("size") <= NODE).select("node", "doc", "group")], []
+    crowded = nodes.where(F.col("size") > NODE)
+    for level in range(STEP, LEVELS, STEP):
         if crowded.isEmpty():
             break
-        links.append(crowded.where("doc <> centre").select("doc", F.col("centre").alias("partner")))
-        if level == LEVELS:
-            block = F.pmod(F.xxhash64("doc"), F.ceil(2 * F.col("size") / NODE))
-            small.append(crowded.select(F.xxhash64("node", block).alias("node"), "doc"))
-        else:
-            deeper = crowded.join(sets.select("doc", "signature"), "doc")
-            paths = deeper.select("doc", "tree", F.xxhash64("node", _steps("tree", level, level + 2)).alias("node"))
-    rows = small[0]
-    for more in small[1:]:
-        rows = rows.union(more)
-    centres = sets.sparkSession.createDataFrame([], "doc long, partner long")
-    for more in links:
-        centres = centres.union(more)
-    return written(rows.join(sets.select("doc", "signature"), "doc"), "near-leaves"), centres.distinct()
+        below = written(_sized(branched(crowded.join(sets.select("doc", "signature"), "doc"), 1, level)), "near-nodes")
+        left = below.select("parent", "node", "unlike").distinct().groupBy("parent").agg(F.sum("unlike").alias("left"))
+        parents = crowded.select(F.col("node").alias("parent"), "unlike").distinct().join(left, "parent", "left")
+        split = written(parents.where("2 * coalesce(left, 0) <= unlike").select("parent"), "near-split")
+        whole.append(crowded.join(split, F.col("node") == split["parent"], "left_anti").select("node", "doc", "group"))
+        below = below.join(split, "parent", "left_semi")
+        small.append(below.where(F.col("size") <= NODE).select("node", "doc", "group"))
+        crowded = below.where(F.col("size") > NODE)
+    whole.append(crowded.select("node", "doc", "group"))
+    whole = written(functools.reduce(DataFrame.union, whole), "near-whole")
+    if not whole.isEmpty():
+        small.append(in_blocks(whole))
+    return written(functools.reduce(DataFrame.union, small), "near-leaves")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -126,47 +136,101 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _proposals(signatures: np.ndarray, groups: np.ndarray, least: float, first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row, other row) of a node that look similar enough and are not linked yet."""
-    alike = np.stack([(signatures == s).mean(axis=1) for s in signatures])
-    alike[groups[:, None] == groups[None, :]] = -1.0
-    if first:
-        best = np.argsort(-alike, axis=1, kind="stable")[:, :PARTNERS]
-        rows = np.repeat(np.arange(len(alike)), best.shape[1])
-        others = best.ravel()
-    else:
-        # of the other rows in each group: the one most alike
-        order = np.argsort(groups, kind="stable")
-        starts = np.flatnonzero(np.r_[True, np.diff(groups[order]) != 0])
-        rows, others = [], []
-        for low, high in zip(starts, [*starts[1:], len(order)], strict=True):
-            rows.append(np.arange(len(alike)))
-            others.append(order[low:high][alike[:, order[low:high]].argmax(axis=1)])
-        rows, others = np.concatenate(rows), np.concatenate(others)
-    good = alike[rows, others] >= least
-    return rows[good], others[good]
-
-
-def propose(leaves: DataFrame, least: float, first: bool) -> DataFrame:
-    """Distinct pairs (doc, partner) from the leaves (node, doc, signature, group)."""
+def _look_similar(node: pa.Table, similarity: float, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """For every two rows of a node: equal places of their signatures, and whether they may be similar and are not linked yet."""
+    groups, sizes = node["group"].to_numpy(), node["n_shingles"].to_numpy()
+    signatures = np.frombuffer(b"".join(node["signature"].to_pylist()), np.uint32).reshape(len(groups), -1)
+    same = np.zeros((len(groups), len(groups)), np.int16)
+    for choices in np.ascontiguousarray(signatures.T):
+        same += choices[:, None] == choices
+    near = (same >= least * signatures.shape[1]) & (groups[:, None] != groups)
+    # sets of very different size cannot be similar
+    near &= 100 * np.minimum(sizes[:, None], sizes) >= round(100 * similarity) * np.maximum(sizes[:, None], sizes)
+    return same, near
+
+
+def _by_node(leaves: DataFrame, *columns: str) -> DataFrame:
+    return leaves.select("node", "doc", "group", *columns).repartition("node").sortWithinPartitions("node", "doc")
+
+
+def propose(leaves: DataFrame, similarity: float, least: float) -> DataFrame:
+    """The PARTNERS most similar partners of each document, as (node, doc, partner), from leaves (node, doc, group, signature, n_shingles).
+
+    A node in which further pairs look similar has a row without partner.
+    """
+    partners = PARTNERS
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node in _groups(batches, "node"):
-            docs, groups = node["doc"].to_numpy(), node["group"].to_numpy()
-            if len(docs) > 1 and (groups != groups[0]).any():
-                signatures = np.frombuffer(b"".join(node["signature"].to_pylist()), np.uint32).reshape(len(docs), -1)
-                rows, others = _proposals(signatures, groups, least, first)
-                yield pa.RecordBatch.from_arrays([pa.array(docs[rows]), pa.array(docs[others])], ["doc", "partner"])
+            same, near = _look_similar(node, similarity, least)
+            best = np.argsort(np.where(near, -same, 1), axis=1, kind="stable")[:, :partners]
+            rows, others = np.repeat(np.arange(len(near)), best.shape[1]), best.ravel()
+            good = near[rows, others]
+            rows, others = rows[good], others[good]
+            near[rows, others] = near[others, rows] = False
+            docs, rest = node["doc"].to_numpy(), [None] * int(near.any())
+            pairs = [pa.array([*docs[i].tolist(), *rest], pa.int64()) for i in (rows, others)]
+            yield pa.RecordBatch.from_arrays([pa.array([node["node"][0].as_py()] * len(pairs[0]), pa.int64()), *pairs], ["node", "doc", "partner"])
+
+    return written(_by_node(leaves, "signature", "n_shingles").mapInArrow(compare, "node long, doc long, partner long"), "near-proposals")
 
-    ordered = leaves.select("node", "doc", "signature", "group").repartition("node").sortWithinPartitions("node", "doc")
-    return ordered.mapInArrow(compare, "doc long, partner long")
+
+def candidates(leaves: DataFrame, similarity: float, least: float) -> DataFrame:
+    """Those rows (node, doc, group) of the leaves that look similar to a document of another group in their node."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in _groups(batches, "node"):
+            found = node.filter(pa.array(_look_similar(node, similarity, least)[1].any(axis=1)))
+            yield from found.select(["node", "doc", "group"]).to_batches()
+
+    return written(_by_node(leaves, "signature", "n_shingles").mapInArrow(compare, "node long, doc long, group long"), "near-candidates")
+
+
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two of the sets have in common."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = counts > 1
+    owners, columns = owners[several[columns]], (np.cumsum(several) - 1)[columns[several[columns]]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    shared, width = np.zeros((len(sets), len(sets))), 4096
+    for low in range(0, int(several.sum()), width):
+        part = slice(*np.searchsorted(columns, [low, low + width]))
+        has = np.zeros((len(sets), min(width, int(several.sum()) - low)), np.float32)
+        has[owners[part], columns[part] - low] = 1
+        shared += has @ has.T
+    return shared.astype(np.int64)
+
+
+def compare_all(rows: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (a, b) between all groups of a node that similar documents join, from ``rows`` (node, doc, group).
+
+    Every two documents of a node are compared on their full shingle sets.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in _groups(batches, "node"):
+            # a doc_id may have several rows
+            node = node.take(pa.array(np.unique(node["doc"].to_numpy(), return_index=True)[1]))
+            sets = shingle_sets(node["text"].to_pylist(), words)
+            shared, sizes = _shared(sets), np.array([len(s) for s in sets])
+            alike = 100 * shared >= round(100 * similarity) * (sizes[:, None] + sizes - shared)
+            groups, ids = node["group"].to_numpy(), node["doc"].to_numpy()
+            a, b = np.nonzero(alike & (groups[:, None] > groups))
+            # one link for every two groups
+            one = np.unique(np.stack([groups[a], groups[b]]), axis=1, return_index=True)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a[one]]), pa.array(ids[b[one]])], ["a", "b"])
+
+    texts = rows.hint("merge").join(docs.select(F.col("doc_id").alias("doc"), "text"), "doc")
+    return written(_by_node(texts, "text").mapInArrow(compare, "a long, b long"), "near-links")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """Those of ``pairs`` (doc, partner) whose full shingle sets are similar, as links (a, b).
 
     The text of each proposed partner travels to the document that proposed it,
-    so no group grows with the number of copies.
+    and the texts are compared as they arrive.
     """
     distinct = pairs.groupBy(F.least("doc", "partner").alias("low"), F.greatest("doc", "partner").alias("high")).agg(
         F.min("doc").alias("doc"))
@@ -175,19 +239,22 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) ->
     texts = written(wanted, "near-pairs").hint("merge").join(docs.select(F.col("doc_id").alias("partner"), "text"), "partner")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "doc"):
-            doc, partners = group["doc"][0].as_py(), group["partner"].to_pylist()
-            own, *others = shingle_sets(group["text"].to_pylist(), words)
+        own = None
+        for batch in batches:
             linked = []
-            for partner, other in zip(partners[1:], others, strict=True):
+            for doc, partner, text in zip(batch["doc"].to_pylist(), batch["partner"].to_pylist(), batch["text"], strict=True):
+                other = shingle_sets([text.as_py()], words)[0]
+                if doc == partner:
+                    own = other
+                    continue
                 shared = len(np.intersect1d(own, other, assume_unique=True))
                 # in whole percents, so that ties are decided exactly
                 if 100 * shared >= round(100 * similarity) * (len(own) + len(other) - shared):
-                    linked.append(partner)
-            yield pa.RecordBatch.from_arrays([pa.array([doc] * len(linked), pa.int64()), pa.array(linked, pa.int64())], ["a", "b"])
+                    linked.append((doc, partner))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     ordered = texts.repartition("doc").sortWithinPartitions("doc", F.col("partner") != F.col("doc"), "partner")
-    return ordered.select("doc", "partner", "text").mapInArrow(compare, "a long, b long")
+    return written(ordered.select("doc", "partner", "text").mapInArrow(compare, "a long, b long"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
@@ -201,22 +268,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     trees = trees_for(similarity, recall)
     described = written(describe(docs, words, trees), "near-sets")
-    classes = written(described.where("digest is not null and doc_id is not null").groupBy("digest", "signature").agg(F.min("doc_id").alias("doc")), "near-classes")
-    leaves, links = small_nodes(classes.select("doc", "signature"), trees)
+    classes = written(described.where("digest is not null and doc_id is not null").groupBy("digest", "signature", "n_shingles").agg(F.min("doc_id").alias("doc")), "near-classes")
+    sets = classes.select("doc", "signature", "n_shingles")
+    least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / (trees * LEVELS))
+
+    # at first few partners for each document, and only some of those in crowded nodes: that finds most groups
+    paths = branched(sets.withColumns({"node": F.lit(0).cast("long"), "group": F.col("doc")}), trees, 0)
+    sizes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc").alias("centre")).where("size > 1")
+    nodes = written(paths.join(sizes, "node"), "near-nodes")
+    crowded = F.col("size") > NODE
+    block = F.xxhash64("node", F.pmod(F.xxhash64("doc"), F.ceil(2 * F.col("size") / NODE)))
+    leaves = nodes.select(F.when(crowded, block).otherwise(F.col("node")).alias("node"), "doc", "group")
+    proposed = propose(leaves.join(sets, "doc"), similarity, least)
     # only documents that share a node with another can be compared: their texts are set apart once
-    compared = leaves.select("doc").union(links.select("doc")).union(links.select("partner")).distinct()
+    compared = nodes.select("doc").distinct()
     texts = written(docs.join(compared.hint("merge"), F.col("doc_id") == F.col("doc"), "left_semi"), "near-texts")
-    spread = math.sqrt(similarity * (1 - similarity) / (trees * LEVELS))
-    confirmed = None
-    for number in range(ROUNDS):
-        if confirmed is None:
-            pairs = propose(leaves.withColumn("group", F.col("doc")), similarity - 4 * spread, first=True).union(links)
-        else:
-            grouped = leaves.join(groups, F.col("doc") == F.col("node_id"), "left").withColumn("group", F.coalesce("component", "doc"))
-            pairs = propose(grouped, similarity - 4 * spread, first=False)
-        found = written(confirm(pairs, texts, words, similarity), "near-links")
-        confirmed = found if confirmed is None else confirmed.union(found)
-        groups = components(confirmed).withColumnRenamed("node", "node_id")
+    centres = nodes.where(crowded & (F.col("doc") != F.col("centre"))).select("doc", F.col("centre").alias("partner"))
+    links = confirm(proposed.where("partner is not null").select("doc", "partner").union(centres), texts, words, similarity)
+    groups = components(links).withColumnRenamed("node", "node_id")
+
+    # then all pairs of different groups in the nodes that hold more
+    more = proposed.where("partner is null").select("node").distinct()
+    left = nodes.where(~crowded).join(more, "node", "left_semi").union(nodes.where(crowded)).select("parent", "node", "doc")
+    left = left.join(groups, F.col("doc") == F.col("node_id"), "left").select("parent", "node", "doc", F.coalesce("component", "doc").alias("group"))
+    similar = candidates(small_nodes(left, sets).join(sets, "doc"), similarity, least)
+    if not similar.isEmpty():
+        groups = components(links.union(compare_all(similar, texts, words, similarity))).withColumnRenamed("node", "node_id")
     members = classes.join(groups, F.col("doc") == F.col("node_id"), "left").select(
         "digest", F.coalesce("component", "doc").alias("component_id"))
     joined = described.select("doc_id", "n_shingles", "digest").join(members, "digest", "left")

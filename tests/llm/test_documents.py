@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from accesslake.llm import language, quality, substring_dedup
+from accesslake.llm import language, near_dedup, quality, substring_dedup
 from accesslake.llm.exact_dedup import drop_copies, text_groups
 from accesslake.llm.mixing import mix_sources, take_mix, targets
 from accesslake.llm.near_dedup import drop_near_copies, near_duplicates
@@ -125,6 +125,40 @@ def test_near_copies_match_brute_force(make_docs):
     assert {x["doc_id"]: x["n_shingles"] for x in rows} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def linked(texts, percent):
+    """The smallest index that links of so many percent common three-word shingles lead to, by comparing every two texts."""
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return dict(enumerate(group))
+
+
+def found(make_docs, texts, percent):
+    rows = near_duplicates(make_docs([(i, t, "en", "a") for i, t in enumerate(texts)]), words=3, similarity=percent / 100).collect()
+    return {x["doc_id"]: x["component_id"] for x in rows}
+
+
+def test_bridges_between_groups_of_versions_are_found(make_docs):
+    """Two groups of versions hang together by one pair, which looks no more alike than many others."""
+    texts = []
+    for family in range(8):
+        for side in "ab":
+            for version in range(25):
+                slots = [f"f{family}s{i}w{k}" for i in range(60) for k in range(5)]
+                edits = {0: side} if side == "b" else {}
+                edits |= {2 + 2 * version % 50: f"{side}{version}x", **({5 + 2 * version % 50: f"{side}{version}y"} if version else {})}
+                for slot, edit in edits.items():
+                    slots[5 * slot:5 * slot + 5] = [f"f{family}{edit}{k}" for k in range(5)]
+                texts.append(" ".join(slots))
+    want = linked(texts, 85)
+    assert len(set(want.values())) == 8
+    assert found(make_docs, texts, 85) == want
+
+
 def test_dropping_near_copies_keeps_the_rest(odd_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
