@@ -3,8 +3,9 @@
 A document is its set of word shingles. It follows several paths: at every level
 a random order of all shingles picks the document's smallest one, and documents
 with the same choice go on together. Two documents of similarity s stay together
-for d levels with chance s^d. In nodes with few documents all are compared. Crowded
-nodes branch on by further levels. A node that does not fall
+for d levels with chance s^d. In nodes with few documents all are compared. Out
+of a crowded node its documents follow as many paths again, by fresh orders, so
+that a pair at the threshold is not lost with depth. A node that does not fall
 apart is cut into blocks. Every proposed pair is confirmed on the
 full sets of both whole texts.
 """
@@ -35,8 +36,9 @@ _BLOCK = 1 << 14
 
 
 def trees_for(similarity: float, recall: float) -> int:
-    """Paths with which a pair of that similarity meets at least once with chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**STEP))
+    """Paths out of each node with which a pair of that similarity is compared with chance ``recall``, however deep its nodes are."""
+    lost = (1 - recall) * STEP / LEVELS
+    return math.ceil(math.log(lost) / math.log(1 - similarity**STEP))
 
 
 def signature(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -89,7 +91,7 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     return rows.join(sizes, "node").select(F.xxhash64("node", block).alias("node"), "doc", "group")
 
 
-def small_nodes(rows: DataFrame, sets: DataFrame) -> DataFrame:
+def small_nodes(rows: DataFrame, sets: DataFrame, trees: int) -> DataFrame:
     """Rows (node, doc, group) of nodes small enough to compare all their documents, from ``rows`` (parent, node, doc, group).
 
     Crowded nodes branch on for as long as that at least halves the pairs to
@@ -101,7 +103,7 @@ def small_nodes(rows: DataFrame, sets: DataFrame) -> DataFrame:
     for level in range(STEP, LEVELS, STEP):
         if crowded.isEmpty():
             break
-        below = written(_sized(branched(crowded.join(sets.select("doc", "signature"), "doc"), 1, level)), "near-nodes")
+        below = written(_sized(branched(crowded.join(sets.select("doc", "signature"), "doc"), trees, level)), "near-nodes")
         left = below.select("parent", "node", "unlike").distinct().groupBy("parent").agg(F.sum("unlike").alias("left"))
         parents = crowded.select(F.col("node").alias("parent"), "unlike").distinct().join(left, "parent", "left")
         split = written(parents.where("2 * coalesce(left, 0) <= unlike").select("parent"), "near-split")
@@ -291,7 +293,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     more = proposed.where("partner is null").select("node").distinct()
     left = nodes.where(~crowded).join(more, "node", "left_semi").union(nodes.where(crowded)).select("parent", "node", "doc")
     left = left.join(groups, F.col("doc") == F.col("node_id"), "left").select("parent", "node", "doc", F.coalesce("component", "doc").alias("group"))
-    similar = candidates(small_nodes(left, sets).join(sets, "doc"), similarity, least)
+    similar = candidates(small_nodes(left, sets, trees).join(sets, "doc"), similarity, least)
     if not similar.isEmpty():
         groups = components(links.union(compare_all(similar, texts, words, similarity))).withColumnRenamed("node", "node_id")
     members = classes.join(groups, F.col("doc") == F.col("node_id"), "left").select(

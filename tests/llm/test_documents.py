@@ -159,6 +159,17 @@ def test_bridges_between_groups_of_versions_are_found(make_docs):
     assert found(make_docs, texts, 85) == want
 
 
+def test_copies_among_documents_of_one_template_are_found(make_docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE", 16)
+    template, texts = [f"t{i}" for i in range(160)], []
+    for i in range(120):
+        own = [f"d{i}w{k}" for k in range(40)]
+        texts += [" ".join(template + own), " ".join(template + own[:27] + [f"d{i}v{k}" for k in range(13)])]
+    want = linked(texts, 85)
+    assert len(set(want.values())) == 120
+    assert found(make_docs, texts, 85) == want
+
+
 def test_dropping_near_copies_keeps_the_rest(odd_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
