@@ -6,7 +6,7 @@ with the same choice go on together. Two documents of similarity s stay together
 for d levels with chance s^d. In nodes with few documents all are compared. Out
 of a crowded node its documents follow as many paths again, by fresh orders, so
 that a pair at the threshold is not lost with depth. A node that does not fall
-apart is cut into blocks. Every proposed pair is confirmed on the
+apart is compared block against block. Every proposed pair is confirmed on the
 full sets of both whole texts.
 """
 
@@ -84,18 +84,32 @@ def _sized(rows: DataFrame) -> DataFrame:
     return rows.join(sizes, "node")
 
 
-def in_blocks(rows: DataFrame) -> DataFrame:
-    """Rows (node, doc, group) of crowded nodes, cut into blocks."""
-    sizes = rows.groupBy("node").agg(F.count("*").alias("size"))
-    block = F.pmod(F.xxhash64("doc"), F.ceil(2 * F.col("size") / NODE))
-    return rows.join(sizes, "node").select(F.xxhash64("node", block).alias("node"), "doc", "group")
+def blocks_together(rows: DataFrame) -> DataFrame:
+    """Rows (node, doc, group) that bring every two documents of different groups together, from crowded nodes (node, doc, group).
+
+    Large groups get blocks of their own, small ones share blocks. Every two
+    blocks of a node become a node, unless both belong to the same group.
+    """
+    members = rows.groupBy("node", "group").agg(F.count("*").alias("members"))
+    large = 4 * F.col("members") > NODE
+    rest = members.groupBy("node").agg(F.sum(F.when(large, 0).otherwise(F.col("members"))).alias("rest"))
+    number = F.when(large, F.pmod(F.xxhash64("doc"), F.ceil(4 * F.col("members") / NODE))).otherwise(
+        F.pmod(F.xxhash64("group"), F.ceil(4 * F.col("rest") / NODE)))
+    dealt = rows.join(members, ["node", "group"]).join(rest, "node").select(
+        "node", "doc", "group", F.when(large, F.col("group")).alias("owner"), number.alias("number"))
+    dealt = written(dealt.withColumn("block", F.xxhash64("node", F.coalesce("owner", F.lit(-1)), "number")), "near-blocks")
+    blocks = dealt.select("node", "block", "owner").distinct()
+    others = blocks.select("node", F.col("block").alias("other"), F.col("owner").alias("other_owner"))
+    pairs = blocks.join(others, "node").where("block <= other and (owner is null or other_owner is null or owner <> other_owner)")
+    pairs = pairs.select(F.xxhash64("node", "block", "other").alias("pair"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return pairs.join(dealt.select("block", "doc", "group"), "block").select(F.col("pair").alias("node"), "doc", "group")
 
 
 def small_nodes(rows: DataFrame, sets: DataFrame, trees: int) -> DataFrame:
     """Rows (node, doc, group) of nodes small enough to compare all their documents, from ``rows`` (parent, node, doc, group).
 
     Crowded nodes branch on for as long as that at least halves the pairs to
-    compare. The others are cut into blocks.
+    compare. The others are compared block against block.
     """
     nodes = written(_sized(rows), "near-nodes")
     small, whole = [nodes.where(F.col("size") <= NODE).select("node", "doc", "group")], []
@@ -114,7 +128,7 @@ def small_nodes(rows: DataFrame, sets: DataFrame, trees: int) -> DataFrame:
     whole.append(crowded.select("node", "doc", "group"))
     whole = written(functools.reduce(DataFrame.union, whole), "near-whole")
     if not whole.isEmpty():
-        small.append(in_blocks(whole))
+        small.append(blocks_together(whole))
     return written(functools.reduce(DataFrame.union, small), "near-leaves")
 
 

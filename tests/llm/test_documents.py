@@ -170,6 +170,17 @@ def test_copies_among_documents_of_one_template_are_found(make_docs, monkeypatch
     assert found(make_docs, texts, 85) == want
 
 
+def test_copies_in_a_node_that_does_not_split_are_found(make_docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE", 16)
+    template, texts = [f"t{i}" for i in range(400)], []
+    for i in range(100):
+        own = [f"d{i}w{k}" for k in range(10)]
+        texts += [" ".join(template + own), " ".join(template + own[:-1] + ["other"])]
+    want = linked(texts, 98)
+    assert len(set(want.values())) == 100
+    assert found(make_docs, texts, 98) == want
+
+
 def test_dropping_near_copies_keeps_the_rest(odd_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
