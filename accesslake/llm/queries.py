@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslake.llm.exact_dedup import text_groups
+from accesslake.llm.filter_audit import audit_filters
+from accesslake.llm.infilling import fill_in_middle, restored
 from accesslake.llm.language import identify, train
 from accesslake.llm.mixing import mix_sources
 from accesslake.llm.near_dedup import near_duplicates
 from accesslake.llm.neighbours import nearest
 from accesslake.llm.packing import pack_documents
 from accesslake.llm.quality import judge, train_quality
+from accesslake.llm.set_join import similar_groups
 from accesslake.llm.sharding import assign_shards
 from accesslake.llm.substring_dedup import remove_repeats
 from accesslake.llm.tables import utf8_size
@@ -83,3 +86,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), length=200)
     return docs.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def joined_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links over 85 percent of their four-word shingles connect."""
+    return similar_groups(read_table(spark, folder, "documents").select("doc_id", "text"), words=4, similarity=0.85)
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged to train filling in its middle, with digests of the result and of the text restored from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(read_table(spark, folder, "documents").select("doc_id", "text", "source"),
+                         read_table(spark, folder, "labels").select("doc_id", "quality", "toxic"))
