@@ -128,8 +128,8 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("n_shingles", "bitmap", "choices")))
     sets = written(sets, "join-classes")
     linked = lambda links: components(links).select(F.col("node").alias("member"), "component")
-    labelled = lambda groups: _dealt(sets.join(groups, F.col("doc") == F.col("member"), "left").select(
-        "doc", "n_shingles", "bitmap", "choices", F.coalesce("component", "doc").alias("label")))
+    labelled = lambda groups, *columns: _dealt(sets.join(groups, F.col("doc") == F.col("member"), "left").select(
+        "doc", "choices", F.coalesce("component", "doc").alias("label"), *columns))
 
     # the documents of crowded trees are first compared with one of them
     dealt = _dealt(sets.select("doc", "choices"))
@@ -140,7 +140,7 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         links = confirm(around, docs, words, similarity)
     groups = linked(links)
     own = crowded.join(groups, F.col("centre") == F.col("member"), "left").select("crowd", F.coalesce("component", "centre").alias("own"))
-    found = written(_walked(_spread(labelled(groups), own), SignatureTree.links, percent, ["a", "b"]), "join-pairs")
+    found = written(_walked(_spread(labelled(groups, "n_shingles", "bitmap"), own), SignatureTree.links, percent, ["a", "b"]), "join-pairs")
 
     involved = found.select("a").union(found.select("b")).union(links.select("a")).union(links.select("b")).distinct()
     texts = written(docs.join(involved.hint("merge"), F.col("doc_id") == F.col("a"), "left_semi"), "join-texts")
@@ -153,6 +153,7 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     doubtful = written(ends(found).join(ends(confirmed).select("low", "high"), ["low", "high"], "left_anti").select(F.col("tree").alias("again")).distinct(), "join-doubts")
     if not doubtful.isEmpty():
         rows = _spread(labelled(groups), own).join(doubtful, F.col("tree") == F.col("again"), "left_semi")
+        rows = written(rows, "join-again").join(sets.select("doc", "n_shingles", "bitmap"), "doc")
         left = _walked(rows, SignatureTree.undecided, percent, ["doc"]).join(groups, F.col("doc") == F.col("member"), "left")
         left = written(left.select(F.col("tree").alias("node"), "doc", F.coalesce("component", "doc").alias("group")), "join-left")
         groups = linked(links.union(compare_all(left, texts, words, similarity)))
