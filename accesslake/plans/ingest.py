@@ -80,8 +80,8 @@ def ingest_batch(store: Store, lines: DataFrame, host_reports: DataFrame | None
     column that already holds the host entity id (retried lines keep their
     original host). ``changes`` are further entry versions (id, type, value,
     detail, deleted) that commit together with the batch. ``replay`` counts the
-    lines as replayed rather than read; ``consumed`` are the spool files
-    (spool_path, parked_at) they came from. ``micro_batch`` names the stream and
+    lines as replayed rather than read; ``consumed`` are the files they came
+    from, as in ``Store.consumed``. ``micro_batch`` names the stream and
     epoch the lines belong to; if the store has it already, the lines are read
     but not stored again. ``before_commit`` is called with the batch id once all
     data is written, just before the commit. Returns the batch's counters.
@@ -220,11 +220,15 @@ def ingest_lines(store: Store, lines: DataFrame, host_reports: DataFrame | None
     return ingest_batch(store, dedupe_deliveries(lines), host_reports)
 
 
-def stored_lines(store: Store, batches: list[int] | None = None) -> DataFrame:
-    """Stored lines with their texts: line_no (null for replayed and retried lines), host, the six texts and the fact columns."""
+def stored_lines(store: Store, batches: list[int] | None = None, numbered: bool = False) -> DataFrame:
+    """Stored lines with their texts: line_no (null for replayed and retried lines), host, the six texts and the fact columns.
+
+    With ``numbered``, lines replayed by a stream keep their numbers below zero.
+    """
     named = with_texts(store.facts(batches), store.entities(), M.FACT_ID_TYPES.keys())
+    number = F.col("line_no") if numbered else F.when(F.col("line_no") >= 0, F.col("line_no")).alias("line_no")
     return named.select(
-        "line_no", F.col("hostname").alias("host"), "virtual_host", "remoteip", "request_time", "method", "path",
+        number, F.col("hostname").alias("host"), "virtual_host", "remoteip", "request_time", "method", "path",
         "query_string", "protocol", "status", "size", "duration_us", "referrer", "user_agent", "content_type",
     )
 

@@ -90,6 +90,8 @@ COMMIT_SCHEMA = T.StructType([
 CONSUMED_SCHEMA = T.StructType([
     T.StructField("spool_path", T.StringType()),
     T.StructField("parked_at", T.TimestampNTZType()),
+    T.StructField("upto", T.LongType()),
+    T.StructField("file_no", T.LongType()),
     T.StructField("batch", T.LongType()),
 ])
 
@@ -236,7 +238,10 @@ class Store:
         return self._read("changes", CHANGE_SCHEMA, batches)
 
     def consumed(self) -> DataFrame:
-        """Spool files that were replayed: spool_path, parked_at."""
+        """Files that were taken: spool_path, and parked_at of spool files, upto (bytes taken) of log files.
+
+        file_no tells which lines of the batch came from a spool file of a stream.
+        """
         return self._read("consumed", CONSUMED_SCHEMA)
 
     def entities(self, batches: list[int] | None = None) -> DataFrame:
@@ -302,7 +307,8 @@ class Store:
 
     def write_consumed(self, files: DataFrame, batch: int) -> None:
         self._written.add(("consumed", batch))
-        files.select("spool_path", "parked_at").write.mode("overwrite").parquet(self.path("consumed", batch))
+        files.select(*(F.col(f.name) if f.name in files.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in CONSUMED_SCHEMA.fields if f.name != "batch")).write.mode("overwrite").parquet(self.path("consumed", batch))
 
     # ----- life cycle
     @classmethod

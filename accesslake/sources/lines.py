@@ -39,25 +39,6 @@ def deliveries(lines: DataFrame) -> DataFrame:
     return non_blank(lines).dropDuplicates(["line_no"])
 
 
-def read_text_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Plain text logs under ``folder``, one subfolder per host.
-
-    Returns the lines (host, source_file, received_at, line) and the files
-    (spool_path, parked_at). The time of both is the file's last change. Only a
-    line feed ends a line; lines of white space are dropped.
-    """
-    changed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    path = F.col("_metadata.file_path")
-    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
-    host = F.url_decode(F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return (
-        lines.select(host.alias("host"), path.alias("source_file"), changed.alias("received_at"), F.col("value").alias("line"))
-        .where(has_text(F.col("line"))),
-        files.select(path.alias("spool_path"), changed.alias("parked_at")),
-    )
-
-
 def stream_lines(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
     """Parquet files of log-line rows arriving under ``path``, as an unbounded stream.
 

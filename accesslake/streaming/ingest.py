@@ -1,9 +1,10 @@
 """Continuous ingest: the batch ingest run on every micro-batch of a line stream.
 
-The stream first drops repeated deliveries with Structured Streaming's
+Lines with numbers first lose their repeated deliveries to Structured Streaming's
 deduplication on ``line_no``; the seen keys live in the state store, spread
 over tasks by key and saved with each checkpoint, so a line delivered again in
-any later micro-batch is never taken twice, also across restarts. Every
+any later micro-batch is never taken twice, also across restarts. Lines without
+numbers, from text files, are all separate requests; their source counts how far it came. Every
 micro-batch then runs ``ingest_batch`` against the store as the earlier batches
 left it, and is committed under the stream's name and epoch:
 
@@ -35,15 +36,18 @@ LOG = logging.getLogger(__name__)
 
 
 def deduplicated(lines: DataFrame) -> DataFrame:
-    """Non-blank stream rows, each line_no once over the whole life of the stream."""
-    return lines.where(has_text(F.col("line"))).dropDuplicates(["line_no"])
+    """Non-blank stream rows; where lines are numbered, each line_no once over the whole life of the stream."""
+    lines = lines.where(has_text(F.col("line")))
+    return lines.dropDuplicates(["line_no"]) if "line_no" in lines.columns else lines
 
 
-def park_batch(lines: DataFrame, spool_dir: str, epoch: int) -> int:
+def park_batch(lines: DataFrame, spool_dir: str, stream: str, epoch: int) -> int:
     """Write the lines of a micro-batch that could not be stored as spool files
     (one per source file, count line first) under ``spool_dir``; returns the
-    number of lines parked."""
-    write_spool_files(lines, f"{spool_dir}/epoch={epoch}", f"{spool_dir}/_parking/epoch={epoch}")
+    number of lines parked. A stopped attempt is finished."""
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.col("position"))
+    write_spool_files(lines, f"{spool_dir}/{stream}/epoch={epoch}", f"{spool_dir}/_parking/{stream}/epoch={epoch}", redo=True)
     return int(parked_batches(lines).agg(F.sum("declared_rows")).first()[0] or 0)
 
 
@@ -61,17 +65,29 @@ def start_ingest(lines: DataFrame, store: Store, checkpoint: str, host_reports:
     say) is parked as spool files there instead of stopping the stream;
     replaying the spool later stores it. Parked lines are counted in the
     store's parked-lines counter, or only in the spool files' headers while the
-    store takes no commit either.
+    store takes no commit either. Lines that the store did take before the error
+    are not parked.
     """
 
+    def stored(epoch: int) -> bool:
+        try:
+            return store.refresh().taken(stream, epoch) is not None
+        except Exception:
+            LOG.exception("cannot tell whether the store has micro-batch %d", epoch)
+            return False
+
     def run(batch: DataFrame, epoch: int) -> None:
+        numbered = batch if "line_no" in batch.columns else batch.withColumn("line_no", F.lit(None).cast("bigint"))
         try:
-            ingest_batch(store.refresh(), batch, host_reports, skip_known=False, micro_batch=(stream, epoch),
+            ingest_batch(store.refresh(), numbered, host_reports, skip_known=False, micro_batch=(stream, epoch),
                          before_commit=before_commit)
         except Exception:
             if park_to is None:
                 raise
-            parked = park_batch(batch, park_to, epoch)
+            if stored(epoch):
+                LOG.exception("micro-batch %d is stored, in spite of an error after its commit", epoch)
+                return
+            parked = park_batch(batch, park_to, stream, epoch)
             try:
                 store.refresh()
                 store.commit(store.next_batch(), "parked", store.max_id(), {"lines_parked": parked}, micro_batch=(stream, epoch))
