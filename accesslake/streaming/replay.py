@@ -27,7 +27,7 @@ def replay_files(store: Store, files: DataFrame, host_reports: DataFrame | None,
     """
     # numbers go to names only, not to whole files
     known = store.consumed().agg(F.max("file_no")).first()[0] or 0
-    names = files.select("spool_path").distinct().withColumn("file_no", known + F.row_number().over(Window.orderBy("spool_path")))
+    names = files.select("spool_path").distinct().withColumn("file_no", known + F.row_number().over(Window.orderBy("spool_path")).cast("bigint"))
     numbered = files.join(names, "spool_path")
     line_no = -(F.shiftleft("file_no", FILE_BITS) + F.col("line_index"))
     feed = spool_lines(numbered).select(line_no.alias("line_no"), "host", F.col("parked_at").alias("received_at"), "line")
