@@ -29,7 +29,7 @@ from accesslake.session import written
 #: Levels of a path from one node to the next, and levels that the signature has orders for.
 STEP, LEVELS = 2, 8
 #: Documents that a node may hold to be compared in one go.
-NODE = 400
+NODE = 1_000
 #: Partners that a document proposes in one node at first.
 PARTNERS = 2
 _BLOCK = 1 << 14
@@ -69,18 +69,18 @@ def describe(docs: DataFrame, words: int, trees: int) -> DataFrame:
         describe_batch, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
-def branched(rows: DataFrame, trees: int, level: int) -> DataFrame:
-    """Rows (parent, node, doc, group): the documents of ``rows`` (node, doc, group, signature) follow ``trees`` paths out of their node."""
+def branched(rows: DataFrame, trees: int, level: int, *columns: str) -> DataFrame:
+    """Rows (parent, node, doc, group, columns): the documents of ``rows`` (node, doc, group, signature) follow ``trees`` paths out of their node."""
     choices = F.expr(f"substring(signature, 4 * (tree * {LEVELS} + {level}) + 1, {4 * STEP})")
     paths = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    return paths.select(F.col("node").alias("parent"), F.xxhash64("node", "tree", choices).alias("node"), "doc", "group")
+    return paths.select(F.col("node").alias("parent"), F.xxhash64("node", "tree", choices).alias("node"), "doc", "group", *columns)
 
 
 def _sized(rows: DataFrame) -> DataFrame:
-    """``rows`` (parent, node, doc, group) of nodes with several groups, with their size and the ordered pairs of unlike groups."""
+    """``rows`` (parent, node, doc, group) of nodes with several groups, with their size, the ordered pairs of unlike groups, and the documents outside the largest one."""
     members = rows.groupBy("node", "group").agg(F.count("*").alias("members"))
-    sizes = members.groupBy("node").agg(F.sum("members").alias("size"), F.sum(F.col("members") * F.col("members")).alias("alike"))
-    sizes = sizes.select("node", "size", (F.col("size") * F.col("size") - F.col("alike")).alias("unlike")).where("unlike > 0")
+    sizes = members.groupBy("node").agg(F.sum("members").alias("size"), F.sum(F.col("members") * F.col("members")).alias("alike"), F.max("members").alias("largest"))
+    sizes = sizes.select("node", "size", (F.col("size") * F.col("size") - F.col("alike")).alias("unlike"), (F.col("size") - F.col("largest")).alias("outside")).where("unlike > 0")
     return rows.join(sizes, "node")
 
 
@@ -109,11 +109,14 @@ def small_nodes(rows: DataFrame, sets: DataFrame, trees: int) -> DataFrame:
     """Rows (node, doc, group) of nodes small enough to compare all their documents, from ``rows`` (parent, node, doc, group).
 
     Crowded nodes branch on for as long as that at least halves the pairs to
-    compare. The others are compared block against block.
+    compare. The others are compared block against block, and so are nodes of one
+    large group and few other documents, whose paths would multiply the group.
     """
     nodes = written(_sized(rows), "near-nodes")
-    small, whole = [nodes.where(F.col("size") <= NODE).select("node", "doc", "group")], []
-    crowded = nodes.where(F.col("size") > NODE)
+    one_group = 4 * F.col("outside") <= NODE
+    small = [nodes.where(F.col("size") <= NODE).select("node", "doc", "group")]
+    whole = [nodes.where((F.col("size") > NODE) & one_group).select("node", "doc", "group")]
+    crowded = nodes.where((F.col("size") > NODE) & ~one_group)
     for level in range(STEP, LEVELS, STEP):
         if crowded.isEmpty():
             break
@@ -132,24 +135,26 @@ def small_nodes(rows: DataFrame, sets: DataFrame, trees: int) -> DataFrame:
     return written(functools.reduce(DataFrame.union, small), "near-leaves")
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each key, from batches in which equal keys follow each other."""
-    held: list[pa.RecordBatch] = []
+def _groups(batches: Iterator[pa.RecordBatch], key: str, least: int = 1) -> Iterator[pa.Table]:
+    """The rows of each key that has ``least`` or more, from batches in which equal keys follow each other."""
+
+    def whole(table: pa.Table) -> Iterator[pa.Table]:
+        keys = table[key].to_numpy()
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        return (table.slice(a, n) for a, n in zip(starts[sizes >= least].tolist(), sizes[sizes >= least].tolist(), strict=True))
+
+    held = None
     for batch in batches:
-        keys = batch[key].to_numpy()
-        if not len(keys):
-            continue
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        if held and held[-1][key][-1].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-            held.append(batch.slice(low, high - low))
-            if high < len(keys):
-                yield pa.Table.from_batches(held)
-                held = []
+        if batch.num_rows:
+            table = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+            keys = table[key].to_numpy()
+            others = np.flatnonzero(keys != keys[-1])
+            last = int(others[-1]) + 1 if len(others) else 0
+            yield from whole(table.slice(0, last))
+            held = table.slice(last)
     if held:
-        yield pa.Table.from_batches(held)
+        yield from whole(held)
 
 
 def _look_similar(node: pa.Table, similarity: float, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +182,7 @@ def propose(leaves: DataFrame, similarity: float, least: float) -> DataFrame:
     partners = PARTNERS
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node in _groups(batches, "node"):
+        for node in _groups(batches, "node", least=2):
             same, near = _look_similar(node, similarity, least)
             best = np.argsort(np.where(near, -same, 1), axis=1, kind="stable")[:, :partners]
             rows, others = np.repeat(np.arange(len(near)), best.shape[1]), best.ravel()
@@ -289,23 +294,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, re
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / (trees * LEVELS))
 
     # at first few partners for each document, and only some of those in crowded nodes: that finds most groups
-    paths = branched(sets.withColumns({"node": F.lit(0).cast("long"), "group": F.col("doc")}), trees, 0)
-    sizes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc").alias("centre")).where("size > 1")
-    nodes = written(paths.join(sizes, "node"), "near-nodes")
-    crowded = F.col("size") > NODE
+    paths = branched(sets.withColumns({"node": F.lit(0).cast("long"), "group": F.col("doc")}), trees, 0, "signature", "n_shingles")
+    sizes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc").alias("centre"))
+    crowds = written(sizes.where(F.col("size") > NODE).withColumnRenamed("node", "crowd"), "near-crowds")
+    nodes = paths.join(crowds, F.col("node") == F.col("crowd"), "left")
+    crowded = F.col("crowd").isNotNull()
     block = F.xxhash64("node", F.pmod(F.xxhash64("doc"), F.ceil(2 * F.col("size") / NODE)))
-    leaves = nodes.select(F.when(crowded, block).otherwise(F.col("node")).alias("node"), "doc", "group")
-    proposed = propose(leaves.join(sets, "doc"), similarity, least)
-    # only documents that share a node with another can be compared: their texts are set apart once
-    compared = nodes.select("doc").distinct()
+    proposed = propose(nodes.withColumn("node", F.when(crowded, block).otherwise(F.col("node"))), similarity, least)
+    centres = nodes.where(crowded & (F.col("doc") != F.col("centre"))).select("doc", F.col("centre").alias("partner")).distinct()
+    pairs = written(proposed.where("partner is not null").select("doc", "partner").union(centres), "near-partners")
+    # only these documents can be similar to another: their texts are set apart once
+    compared = pairs.select("doc").union(pairs.select("partner")).distinct()
     texts = written(docs.join(compared.hint("merge"), F.col("doc_id") == F.col("doc"), "left_semi"), "near-texts")
-    centres = nodes.where(crowded & (F.col("doc") != F.col("centre"))).select("doc", F.col("centre").alias("partner"))
-    links = confirm(proposed.where("partner is not null").select("doc", "partner").union(centres), texts, words, similarity)
+    links = confirm(pairs, texts, words, similarity)
     groups = components(links).withColumnRenamed("node", "node_id")
 
     # then all pairs of different groups in the nodes that hold more
-    more = proposed.where("partner is null").select("node").distinct()
-    left = nodes.where(~crowded).join(more, "node", "left_semi").union(nodes.where(crowded)).select("parent", "node", "doc")
+    more = proposed.where("partner is null").select("node").union(crowds.select("crowd")).distinct()
+    left = branched(sets.withColumns({"node": F.lit(0).cast("long"), "group": F.col("doc")}), trees, 0).join(more, "node", "left_semi").drop("group")
     left = left.join(groups, F.col("doc") == F.col("node_id"), "left").select("parent", "node", "doc", F.coalesce("component", "doc").alias("group"))
     similar = candidates(small_nodes(left, sets, trees).join(sets, "doc"), similarity, least)
     if not similar.isEmpty():
