@@ -12,9 +12,11 @@ import functools
 import itertools
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: White space as Unicode defines it.
@@ -22,8 +24,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: A run of white space and what follows it, up to the next white space.
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Characters with which, and neighbours between which, cutting at every space and line feed would be wrong.
-RARE = re.compile("[\\x00\t\x0b-\r\x85\xa0  -     　]")
-NEIGHBOURS = ("  ", "\n\n", " \n", "\n ")
+RARE = "[\\x00\t\x0b-\r\x85\xa0  -     　]|[ \n][ \n]"
 #: A space, Latin letters (but İ, which lower case turns into two characters), and at most one full stop or comma.
 WORD = re.compile(" ([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
 #: Byte-level tokenizers write each byte as a letter: printable Latin-1 characters
@@ -39,19 +40,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def chunks(text: str) -> list[str]:
-    if RARE.search(text) or any(x in text for x in NEIGHBOURS):
-        return CHUNKS.findall(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-
-
 class Encoder:
-    """Encodes texts with the tokenizer file ``path``; special tokens in a text are ordinary text."""
+    """Encodes texts with the tokenizer file ``path``, exactly as the library does without adding special tokens."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(added)) if added else None
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.keeps_space, self.folds_case = ids(" a") != ids("a"), ids("A") == ids("a")
         self.marks = {"": [], ".": ids("."), ",": ids(",")}
@@ -88,24 +84,44 @@ class Encoder:
         self.ends[first + 1:first + len(new) + 1] = ends
         self.number.update(zip(new, range(first, first + len(new)), strict=True))
 
-    def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+    def _chunks(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray, np.ndarray]:
+        """The chunks of all texts, how many each has, and the order of the texts in which they follow each other."""
+        odd = pc.match_substring_regex(texts, RARE).to_numpy(zero_copy_only=False)
+        cut = texts.filter(pa.array(~odd))
+        for space in " \n":
+            cut = pc.replace_substring(cut, space, "\0" + space)
+        cut = pc.split_pattern(cut, "\0")
+        rest = [CHUNKS.findall(x) for x in texts.filter(pa.array(odd)).to_pylist()]
+        flat = pa.chunked_array([pc.list_flatten(cut), pa.array(itertools.chain.from_iterable(rest), pa.large_string())]).combine_chunks()
+        counts = np.concatenate([pc.list_value_length(cut).to_numpy(), np.fromiter(map(len, rest), np.int64, len(rest))])
+        return flat, counts, np.argsort(odd, kind="stable")
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. Give many texts at once: their new chunks are encoded together."""
-        split = [chunks(x) for x in texts]
-        parts = list(itertools.chain.from_iterable(split))
         if len(self.number) > MEMORY:
             self._forget()
+        flat, counts, order = self._chunks(pa.array(texts, pa.large_string()))
+        coded = flat.dictionary_encode()
+        parts = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
         found = np.fromiter(map(self.number.get, parts, itertools.repeat(-1)), np.int64, len(parts))
         missing = np.flatnonzero(found < 0).tolist()
         if missing:
-            unknown = [parts[i] for i in missing]
-            self._learn(list(dict.fromkeys(unknown)))
-            found[missing] = np.fromiter(map(self.number.__getitem__, unknown), np.int64, len(unknown))
+            self._learn([parts[i] for i in missing])
+            found[missing] = np.arange(len(self.number) - len(missing), len(self.number))
+        found = found[coded.indices.to_numpy()]
         starts = self.ends[found]
         lengths = self.ends[found + 1] - starts
         upto = np.cumsum(lengths)
         ids = self.ids[np.arange(int(lengths.sum())) + np.repeat(starts - upto + lengths, lengths)]
-        ends = np.r_[0, upto][np.cumsum([0, *map(len, split)])]
-        return (ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
+        ends = np.r_[0, upto][np.cumsum(np.r_[0, counts])]
+        result = [np.zeros(0, ids.dtype)] * len(texts)
+        for i, a, b in zip(order.tolist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            result[i] = ids[a:b]
+        if self.special:
+            # a special token in a text is one id, and what stands next to it can depend on it
+            for i in [i for i, text in enumerate(texts) if self.special.search(text)]:
+                result[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, ids.dtype)
+        return result
 
 
 @functools.lru_cache(maxsize=2)

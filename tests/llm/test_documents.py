@@ -20,7 +20,7 @@ from accesslake.llm.packing import pack_documents
 from accesslake.llm.sharding import assign_shards
 from accesslake.llm.substring_dedup import remove_repeats
 from accesslake.llm.token_files import read_tokens, token_digests, write_tokens
-from accesslake.llm.tokens import tokenizer_file
+from accesslake.llm.tokens import encoder, tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -215,10 +215,20 @@ def test_frequent_passages_are_dealt_out_without_changing_the_result(make_docs,
 
 # ----- tokens
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_library(name):
+    r, path = random.Random(1), tokenizer_file(name)
+    # made up for the test: odd white space, letters of several scripts, and special tokens
+    parts = ["a", "é", " ", "  ", "\n", "\t", "\x00", "b", "The", ".", ",", "漢", "İ", "1", " word", " word,"]
+    texts = ["".join(r.choices([*parts, *["<|endoftext|>"] * (i % 9 == 0)], k=r.randrange(30))) for i in range(3000)]
+    plain = Tokenizer.from_file(path)
+    got = [ids.tolist() for i in range(0, len(texts), 100) for ids in encoder(path).encode(texts[i:i + 100])]
+    assert got == [plain.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 def test_token_files_hold_every_id(odd_docs, workdir):
     path = tokenizer_file("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     write_tokens(odd_docs, workdir, path)
     start, want = 0, []
     for r in sorted(odd_docs.collect(), key=lambda r: (r["doc_id"] is not None, r["doc_id"])):
@@ -232,7 +242,6 @@ def test_token_files_hold_every_id(odd_docs, workdir):
 def test_packed_sequences_hold_every_id_once(odd_docs):
     path = tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = pack_documents(odd_docs.where("doc_id <> 8").coalesce(1), path, window=256).collect()
     sequences, pieces = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
