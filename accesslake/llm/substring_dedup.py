@@ -11,7 +11,6 @@ deep-shallow suffix sorting.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,6 @@ from accesslake.session import written
 GRAM = 24
 #: Windows in a row with the same key travel together, at most so many.
 RUN = 512
-#: Places that share a key in one task. Windows of more frequent keys are dealt out by their whole content.
-PLACES = 5_000
 #: Bytes that a task sorts at a time.
 BATCH = 4 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -106,30 +103,27 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     places = written(_key_places(docs, length), "window-keys")
     # a run repeats itself only where the string behind its key recurs
     keys = written(places.groupBy("key").agg(F.count("*").alias("places"), F.max("recurs").alias("recurs"))
-                   .where("places > 1 or recurs").select("key", "places"), "window-groups")
-    wanted = places.join(keys, "key").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key", "places")).alias("runs"))
-    joined = docs.join(wanted.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "runs")
+                   .where("places > 1 or recurs").select("key"), "window-groups")
+    wanted = places.join(keys, "key").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key")).alias("runs"))
+    joined = docs.join(wanted.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of")).select("doc_id", "text", "runs")
 
-    def cut(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = batch["runs"]
-            first, *columns = runs.offsets.to_numpy(), *(runs.values.field(i).to_numpy() for i in range(4))
+            first, *columns = runs.offsets.to_numpy(), *(runs.values.field(i).to_numpy() for i in range(3))
             for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
-                begins, windows, keys, places = (c[first[i]:first[i + 1]] for c in columns)
-                chosen = (places > PLACES) == frequent
-                if not chosen.any():
-                    continue
-                begins, windows, keys = begins[chosen], windows[chosen], keys[chosen]
+                begins, windows, keys = (c[first[i]:first[i + 1]] for c in columns)
                 data = _bytes(batch["text"][i].as_py())
-                if frequent:
-                    starts = np.concatenate([np.arange(a, a + n) for a, n in zip(begins, windows, strict=True)])
-                    rest = [pa.array(_hash(words_of(data), length)[starts].view(np.int64)), pa.array(starts)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), doc_id)), *rest], ["doc_id", "key", "start"])
-                else:
-                    parts = [data[a:a + n + length - 1] for a, n in zip(begins.tolist(), windows.tolist(), strict=True)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(parts), doc_id)), pa.array(keys), pa.array(begins), pa.array(parts, pa.binary())],
-                        ["doc_id", "key", "start", "part"])
+                parts = [data[a:a + n + length - 1] for a, n in zip(begins.tolist(), windows.tolist(), strict=True)]
+                # of several texts under one doc_id, the shorter ones end before some places
+                rows = pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(parts), doc_id)), pa.array(keys), pa.array(begins), pa.array(parts, pa.binary())],
+                    ["doc_id", "key", "start", "part"])
+                yield rows.filter(pa.array([len(x) >= length for x in parts], pa.bool_()))
+
+    # equal strings of a key are counted where they are, and one of each kind goes on to be sorted
+    parts = written(joined.mapInArrow(cut, "doc_id long, key long, start long, part binary").withColumn("kind", F.md5("part")), "window-parts")
+    kinds = parts.groupBy("key", "kind").agg(F.count("*").alias("copies"), F.first("part").alias("part"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -142,42 +136,34 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
         if held:
             yield _ranges(pa.concat_tables(held), length)
 
-    ranges = "doc_id long, start long, end long"
-    parts = joined.mapInArrow(lambda b: cut(b, False), "doc_id long, key long, start long, part binary")
-    found = parts.repartition("key").sortWithinPartitions("key").mapInArrow(sort, ranges)
-    if not keys.where(F.col("places") > PLACES).isEmpty():
-        windows = written(joined.mapInArrow(lambda b: cut(b, True), "doc_id long, key long, start long"), "frequent-windows")
-        again = windows.groupBy("key").count().where("count > 1").select("key")
-        found = found.union(windows.join(again, "key").select("doc_id", "start", (F.col("start") + length).alias("end")))
-    return found
+    found = kinds.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "key long, kind string, low long, high long")
+    found = written(found.groupBy("key", "kind").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "repeated-kinds")
+    return parts.drop("part").join(found, ["key", "kind"]).select("doc_id", "start", F.inline("ranges")).select(
+        "doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
 
 
-def _ranges(parts: pa.Table, length: int) -> pa.RecordBatch:
-    """The repeated ranges among whole key groups of byte strings.
+def _ranges(kinds: pa.Table, length: int) -> pa.RecordBatch:
+    """The repeated ranges (low, high) of each string among whole key groups of different strings.
 
-    A string that occurs twice as a whole is repeated from end to end. One of
-    its kind is still sorted with the others of its key, if there are any.
+    A string with several copies is repeated from end to end. It is still sorted
+    with the others of its key, if there are any.
     """
-    keys, strings = parts["key"].to_pylist(), parts["part"].to_pylist()
-    copies = Counter(zip(keys, strings, strict=True))
-    kinds = Counter(key for key, _ in copies)
-    sorted_ones = [one for one, n in copies.items() if kinds[one[0]] > 1 or n == 1]
-    covered = {one: [(0, len(one[1]))] for one, n in copies.items() if n > 1}
-    if sorted_ones:
-        sizes = np.array([len(string) for _, string in sorted_ones])
+    keys, strings, copies = kinds["key"].to_numpy(), kinds["part"].to_pylist(), kinds["copies"].to_numpy()
+    alone = np.unique(keys, return_counts=True)[1][np.unique(keys, return_inverse=True)[1]] == 1
+    found = [(i, 0, len(strings[i])) for i in np.flatnonzero(copies > 1).tolist()]
+    chosen = np.flatnonzero(~alone | (copies == 1))
+    if len(chosen):
+        sizes = np.array([len(strings[i]) for i in chosen.tolist()])
         begins = np.cumsum(sizes) - sizes
         windows = sizes - length + 1
         firsts = np.cumsum(windows) - windows
         starts = np.arange(int(windows.sum())) + np.repeat(begins - firsts, windows)
-        marks = repeated(words_of(b"".join(string for _, string in sorted_ones)), starts, length)
-        for i in np.flatnonzero(np.add.reduceat(marks, firsts)).tolist():
+        marks = repeated(words_of(b"".join(strings[i] for i in chosen.tolist())), starts, length)
+        for i in np.flatnonzero(np.add.reduceat(marks, firsts) * (copies[chosen] == 1)).tolist():
             low, high = _spans(marks[firsts[i]:firsts[i] + windows[i]], length)
-            covered.setdefault(sorted_ones[i], list(zip(low.tolist(), high.tolist(), strict=True)))
-    found = [(doc_id, start + a, start + b)
-             for doc_id, start, one in zip(parts["doc_id"].to_pylist(), parts["start"].to_pylist(), zip(keys, strings, strict=True), strict=True)
-             for a, b in covered.get(one, ())]
-    columns = zip(*found, strict=True) if found else [[]] * 3
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
+            found += [(int(chosen[i]), a, b) for a, b in zip(low.tolist(), high.tolist(), strict=True)]
+    rows, low, high = (np.array(x, np.int64) for x in (zip(*found, strict=True) if found else [[]] * 3))
+    return pa.RecordBatch.from_arrays([pa.array(keys[rows]), kinds["kind"].combine_chunks().take(pa.array(rows)), pa.array(low), pa.array(high)], ["key", "kind", "low", "high"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -187,6 +173,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     doc_id, n_bytes, kept (the remaining bytes) and removed (the maximal ranges
     that went, as start and end). Repeats are judged on the input, not on what
     is left, so every copy of a passage goes. Texts shorter than ``length`` stay.
+    A repeated row counts as another place. The rows of a doc_id with different texts are
+    treated as one text, so their result is not exact. Rows without doc_id stay whole and are no other place.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")

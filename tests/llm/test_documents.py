@@ -9,10 +9,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from accesslake.llm import language, near_dedup, quality, substring_dedup
+from accesslake.llm import language, near_dedup, quality
 from accesslake.llm.exact_dedup import drop_copies, text_groups
 from accesslake.llm.mixing import mix_sources, take_mix, targets
 from accesslake.llm.near_dedup import drop_near_copies, near_duplicates
@@ -204,13 +205,25 @@ def test_repeated_passages_match_brute_force(make_docs):
     assert {r["doc_id"]: r["n_bytes"] - sum(x["end"] - x["start"] for x in r["removed"]) for r in rows} == {i: len(w) for i, w in want.items()}
 
 
-def test_frequent_passages_are_dealt_out_without_changing_the_result(make_docs, monkeypatch):
+def test_a_passage_in_thousands_of_documents(make_docs):
     shared = prose(1, 40)
-    docs = make_docs([(i, prose(10 + i, 20) + "|" + shared, "en", "a") for i in range(8)])
-    usual = sorted(map(tuple, remove_repeats(docs, 60).collect()), key=str)
-    monkeypatch.setattr(substring_dedup, "PLACES", 3)
-    assert sorted(map(tuple, remove_repeats(docs, 60).collect()), key=str) == usual
-    assert all(len(r[2]) < 150 for r in usual)
+    texts = [prose(10 + i, 12) + "|" + shared[i % 7:] + "|" + prose(9000 + i, 3) for i in range(3000)]
+    length, seen = 60, collections.Counter()
+    for text in texts:
+        seen.update(text[i:i + length] for i in range(len(text) - length + 1))
+    want = {}
+    for n, text in enumerate(texts):
+        gone = {j for i in range(len(text) - length + 1) if seen[text[i:i + length]] > 1 for j in range(i, i + length)}
+        want[n] = "".join(c for i, c in enumerate(text) if i not in gone).encode()
+    rows = remove_repeats(make_docs([(i, t, "en", "a") for i, t in enumerate(texts)]), length).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == want
+
+
+def test_repeats_of_odd_rows(odd_docs):
+    rows = remove_repeats(odd_docs, 60).collect()
+    kept = {r["doc_id"]: len(r["kept"]) for r in rows}
+    assert remove_repeats(odd_docs.withColumn("doc_id", F.lit(1)), 60).count() == 11
+    assert len(rows) == 11 and kept[1] == kept[2] == kept[7] == 0 and kept[3] == kept[4] == 0 and kept[6] == 3 and kept[None] > 0
 
 
 # ----- tokens
