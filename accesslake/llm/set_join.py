@@ -10,6 +10,7 @@ below them. The pairs that remain are decided on the full sets of whole texts.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 from collections.abc import Callable, Iterator
@@ -112,6 +113,12 @@ def _spread(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     return rows.join(crowded, F.col("tree") == F.col("crowd"), "left_anti").unionByName(dealt.select(rows.columns))
 
 
+def _texts_of(docs: DataFrame, *ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one of the ``ids``. The ids are written first: while they are few, Spark sends them to the texts."""
+    wanted = written(functools.reduce(DataFrame.union, ids).distinct().toDF("wanted"), "join-ids")
+    return written(docs.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi"), "join-texts")
+
+
 def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): doc_id, n_shingles (size of its set of ``words``-grams) and component_id.
 
@@ -137,13 +144,12 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     if not crowded.isEmpty():
         around = dealt.join(crowded, F.col("tree") == F.col("crowd")).where("doc <> centre").select("doc", F.col("centre").alias("partner")).distinct()
-        links = confirm(around, docs, words, similarity)
+        links = written(confirm(around, _texts_of(docs, around.select("doc"), around.select("partner")), words, similarity), "join-first-links")
     groups = linked(links)
     own = crowded.join(groups, F.col("centre") == F.col("member"), "left").select("crowd", F.coalesce("component", "centre").alias("own"))
     found = written(_walked(_spread(labelled(groups, "n_shingles", "bitmap"), own), SignatureTree.links, percent, ["a", "b"]), "join-pairs")
 
-    involved = found.select("a").union(found.select("b")).union(links.select("a")).union(links.select("b")).distinct()
-    texts = written(docs.join(involved.hint("merge"), F.col("doc_id") == F.col("a"), "left_semi"), "join-texts")
+    texts = _texts_of(docs, *(pairs.select(end) for pairs in (found, links) for end in "ab"))
     confirmed = confirm(found.select(F.col("a").alias("doc"), F.col("b").alias("partner")), texts, words, similarity)
     links = links.union(confirmed)
     groups = linked(links)
