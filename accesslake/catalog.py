@@ -159,7 +159,7 @@ def resolve_entity_ids(spark: SparkSession, folder: str) -> DataFrame:
     typed = written(typed_rows(_classified(spark, folder)), "typed-lines")
     fresh = ent.new_entities(ent.distinct_entities(ent.entity_fanout(typed)), entities)
     ids = written(ent.assign_ids(fresh.select("type", "value", "first_line_no"), ent.max_id(entities)), "new-ids")
-    resolved = ent.resolve_ids(typed, ent.upsert_entities(ids, entities))
+    resolved = ent.resolve_ids(typed, ent.upsert_entities(ids, entities), frequent=ent.frequent_values(typed))
     return resolved.select("line_no", *[F.col(f"{t}_id").alias(t) for t in M.LINE_ENTITY_TYPES])
 
 

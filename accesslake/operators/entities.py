@@ -16,6 +16,13 @@ from accesslake import model as M
 # its own values and owns the ids of one residue modulo the bucket count.
 ID_BUCKETS = 1024
 
+# Kinds whose dictionaries grow too large to broadcast, the share of all lines
+# from which one of their values is looked up apart, and the longest such value
+# in characters. The three bound what is broadcast: 100 values of each kind.
+LARGE_KINDS = ("path", "query_string", "referrer", "user_agent")
+FREQUENT_SHARE = 0.01
+FREQUENT_CHARS = 500
+
 
 def entity_fanout(typed: DataFrame, types: tuple[str, ...] = M.LINE_ENTITY_TYPES) -> DataFrame:
     """One row per (line, filled text field): line_no, type, value, value_md5.
@@ -90,19 +97,52 @@ def upsert_entities(new_with_ids: DataFrame, entities: DataFrame) -> DataFrame:
     return old.unionByName(added)
 
 
+def frequent_values(typed: DataFrame, columns: tuple[str, ...] = LARGE_KINDS) -> dict[str, list[str]]:
+    """Per text column, the values that at least ``FREQUENT_SHARE`` of all lines carry, found with one small sketch each.
+
+    Counts are estimates, so a value close to the share may be missing or extra;
+    that changes how its id is looked up, not the id.
+    """
+    most = round(1 / FREQUENT_SHARE)
+    short = {c: F.when(F.char_length(c) <= FREQUENT_CHARS, F.col(c)) for c in columns}
+    row = typed.select(*(v.alias(c) for c, v in short.items())).agg(
+        F.count(F.lit(1)).alias("_lines"), *(F.expr(f"approx_top_k({c}, {most}, {4 * most})").alias(c) for c in columns)).first()
+    return {c: [top["item"] for top in row[c] or [] if top["item"] is not None and top["count"] >= FREQUENT_SHARE * row["_lines"]]
+            for c in columns}
+
+
 def resolve_ids(typed: DataFrame, dictionary: DataFrame, fields: dict[str, str] | None = None,
-                suffix: str = "_id") -> DataFrame:
+                suffix: str = "_id", frequent: dict[str, list[str]] | None = None) -> DataFrame:
     """Add ``<column><suffix>``: the dictionary id of each text column (NULL for NULL).
 
     ``fields`` maps text columns to their dictionary kind (default: the six
     line fields, each its own kind). One equi-join per column against that
     kind only. Adaptive execution broadcasts the small kinds (virtual hosts,
-    content types, agents) from their measured size and shuffles the large
-    ones, splitting skewed values such as the path '/'.
+    content types, agents) from their measured size and shuffles the large ones.
+
+    ``frequent`` names values of a column that many lines carry, such as the path
+    '/' (see ``frequent_values``). Their ids come from a broadcast of just these
+    entries. In the shuffle for all other values those lines have no text left
+    to meet on and spread evenly over the tasks.
     """
     fields = fields or {t: t for t in M.LINE_ENTITY_TYPES}
-    out = typed
+    apart = {c: values for c, values in (frequent or {}).items() if values and c in fields}
+    out = typed.withColumn("_spread", F.xxhash64(*typed.columns)) if apart else typed
+    for column, values in apart.items():
+        few = dictionary.where((F.col("type") == fields[column]) & F.col("value").isin(values)).select(
+            F.col("value").alias("_few_value"), F.col("id").alias("_few_id"))
+        rest = dictionary.where((F.col("type") == fields[column]) & ~F.col("value").isin(values)).select(
+            F.col("value").alias("_rest_value"), F.col("id").alias("_rest_id"), F.lit(0).cast("bigint").alias("_rest_spread"))
+        found = F.col("_few_id").isNotNull() | F.col(column).isNull()
+        out = out.join(F.broadcast(few), F.col(column) == F.col("_few_value"), "left")
+        out = out.withColumn("_text", F.when(~found, F.col(column))).withColumn("_part", F.when(found, F.col("_spread")).otherwise(0))
+        out = out.join(rest, (F.col("_text") == F.col("_rest_value")) & (F.col("_part") == F.col("_rest_spread")), "left")
+        out = out.withColumn(f"{column}{suffix}", F.coalesce("_few_id", "_rest_id")).drop(
+            "_few_value", "_few_id", "_text", "_part", "_rest_value", "_rest_id", "_rest_spread")
+    out = out.drop("_spread")
     for column, kind in fields.items():
+        if column in apart:
+            continue
         dim = dictionary.where(F.col("type") == kind).select(
             F.col("value").alias(f"_v_{column}"), F.col("id").alias(f"{column}{suffix}")
         )

@@ -43,6 +43,9 @@ VIEW_COLUMNS = (
 
 ALL_DIMENSIONS = tuple(M.FACT_ID_TYPES)
 
+#: Ids of one text that a filter names one by one.
+MANY_IDS = 10
+
 
 def dimension(entities: DataFrame, column: str) -> DataFrame:
     """(``<column>_id``, ``<column>``) pairs of the dictionary kind of fact column ``column``."""
@@ -72,9 +75,14 @@ def access_log_view(facts: DataFrame, entities: DataFrame) -> DataFrame:
 def facts_with_text(facts: DataFrame, entities: DataFrame, column: str, value: str) -> DataFrame:
     """Fact rows whose ``column`` id stands for exactly ``value``.
 
-    The text is looked up in that kind of the dictionary first (a handful of
-    ids at most); the facts are then reduced by a semi-join on those ids,
-    before any dimension is joined, so the view's joins only see matching rows.
+    The text is looked up in that kind of the dictionary first, when this function is
+    called. The one id it normally has becomes a constant in the filter on the
+    facts, so the scan skips files and row groups by their statistics and Bloom
+    filters. A dictionary that repeats the text under more than ``MANY_IDS`` ids
+    is joined instead.
     """
     ids = dimension(entities, column).where(F.col(column) == F.lit(value)).select(f"_{column}_key")
-    return facts.join(ids, facts[column] == ids[f"_{column}_key"], "left_semi")
+    few = [r[0] for r in ids.limit(MANY_IDS + 1).collect()]
+    if len(few) > MANY_IDS:
+        return facts.join(ids, facts[column] == ids[f"_{column}_key"], "left_semi")
+    return facts.where(F.col(column).isin(few) if few else F.lit(False))

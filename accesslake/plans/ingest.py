@@ -21,13 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from accesslake import model as M
 from accesslake.functions.jsonfields import iso_utc, json_string, json_text_object
 from accesslake.operators.classify import classify, typed_rows
-from accesslake.operators.entities import assign_ids, distinct_entities, entity_fanout, new_entities, resolve_ids
+from accesslake.operators.entities import (
+    assign_ids, distinct_entities, entity_fanout, frequent_values, new_entities, resolve_ids,
+)
 from accesslake.operators.hosts import host_detail, latest_reports
 from accesslake.operators.view import with_texts
 from accesslake.plans.store import Store
@@ -45,14 +47,22 @@ STAT_KEYS = (
 )
 
 
-def _stage(store: Store, lines: DataFrame, path: str, extra: list[str]) -> DataFrame:
-    """Classify ``lines`` once and write the result to ``path``."""
+def _stage(store: Store, lines: DataFrame, path: str, extra: list[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Classify ``lines`` once and write the result to ``path``; the write itself counts the lines by outcome."""
     cols = list(STAGED_COLUMNS) + extra
     df = classify(lines)
     if "received_at" not in lines.columns:
         df = df.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-    df.select(*cols).write.parquet(path)
-    return store.spark.read.parquet(path)
+    counts = Observation()
+    df.select(*cols).observe(
+        counts,
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("parse_ok")).alias("lines_parsed"),
+        F.count_if(~F.col("parse_ok")).alias("lines_parse_failed"),
+        F.count_if(F.col("outcome") == M.OUT_STORED).alias("lines_inserted"),
+        F.count_if(F.col("outcome") == M.OUT_UNINSERTABLE).alias("lines_uninsertable"),
+    ).write.parquet(path)
+    return store.spark.read.parquet(path), counts.get
 
 
 def _bad_line_candidates(staged: DataFrame) -> DataFrame:
@@ -112,7 +122,7 @@ def _ingest(store: Store, lines: DataFrame, host_reports: DataFrame | None, scra
             lines = lines.join(known, "line_no", "left_anti")
     extra = [hostname_column] if hostname_column else []
     keep = [c for c in lines.columns if c in STAGED_COLUMNS or c in extra]
-    staged = _stage(store, lines.select(*keep), f"{scratch}/lines", extra)
+    staged, counts = _stage(store, lines.select(*keep), f"{scratch}/lines", extra)
     typed = typed_rows(staged, "host", *extra)
 
     # dictionary candidates of this batch
@@ -177,7 +187,7 @@ def _ingest(store: Store, lines: DataFrame, host_reports: DataFrame | None, scra
     fields = {t: t for t in M.LINE_ENTITY_TYPES}
     if not hostname_column:
         fields["host"] = M.HOST_TYPE
-    resolved = resolve_ids(typed, dictionary, fields)
+    resolved = resolve_ids(typed, dictionary, fields, frequent=frequent_values(typed))
     hostname = F.col(hostname_column) if hostname_column else F.col("host_id")
     facts = resolved.select(
         "line_no", hostname.cast("bigint").alias("hostname"), F.col("virtual_host_id").alias("virtual_host"),
@@ -191,13 +201,6 @@ def _ingest(store: Store, lines: DataFrame, host_reports: DataFrame | None, scra
     if consumed is not None:
         store.write_consumed(consumed, b)
 
-    counts = staged.agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("parse_ok")).alias("lines_parsed"),
-        F.count_if(~F.col("parse_ok")).alias("lines_parse_failed"),
-        F.count_if(F.col("outcome") == M.OUT_STORED).alias("lines_inserted"),
-        F.count_if(F.col("outcome") == M.OUT_UNINSERTABLE).alias("lines_uninsertable"),
-    ).first().asDict()
     per_kind = written.groupBy("type").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).collect()
     kinds = {r["type"]: r["n"] for r in per_kind}
     top_id = max([base_id] + [int(r["top"]) for r in per_kind])

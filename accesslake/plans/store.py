@@ -297,7 +297,10 @@ class Store:
         # several tasks; each file sorted so that rows of one virtual host and
         # path sit together and Parquet min/max statistics skip row groups
         out = out.hint("rebalance", "request_date").sortWithinPartitions("request_date", "virtual_host", "path")
-        out.write.mode("overwrite").partitionBy("request_date").parquet(self.path("facts", batch))
+        # Bloom filters, sized by what a row group holds, for lookups of one path, query string or referrer
+        blooms = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("path", "query_string", "referrer")}
+        out.write.mode("overwrite").options(**blooms, **{"parquet.bloom.filter.adaptive.enabled": "true"}).partitionBy(
+            "request_date").parquet(self.path("facts", batch))
 
     def write_deliveries(self, rows: DataFrame, batch: int) -> None:
         self._written.add(("deliveries", batch))
