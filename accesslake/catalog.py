@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslake import model as M
-from accesslake.operators import audit, details, enrich, entities as ent, hosts, rejects, reports, retention, spool
+from accesslake.operators import audit, details, enrich, entities as ent, hosts, load, rejects, reports, retention, spool
 from accesslake.operators.classify import classify, parse, typed_rows, where_once
 from accesslake.operators.retry import retry_backlog as backlog_top
 from accesslake.operators.view import access_log_view as star_view
@@ -377,6 +377,31 @@ def approx_duration_percentiles_by_vhost(spark: SparkSession, folder: str) -> Da
                                                         _t(spark, folder, "entities"))
 
 
+# ----- load and probes, from the lines themselves -----------------------------------
+
+def _stored_requests(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``columns`` of every storable line, repeated deliveries once."""
+    lines = classify(read_lines(spark, folder))
+    return typed_rows(lines, "host").select("line_no", *columns).dropDuplicates(["line_no"])
+
+
+def peak_load_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    requests = _stored_requests(spark, folder, "host", "request_time", "duration_us")
+    return load.peak_load(written(load.request_changes(requests), "request-changes"))
+
+
+def probing_clients(spark: SparkSession, folder: str, window: dt.timedelta = dt.timedelta(minutes=10),
+                    min_paths: int = 20) -> DataFrame:
+    """Clients whose failing requests named ``min_paths`` different targets within ``window``."""
+    requests = _stored_requests(spark, folder, "remoteip", "virtual_host", "path", "status", "request_time")
+    return load.probing_clients(written(load.probe_changes(requests, window), "probe-changes"), min_paths)
+
+
+def slow_probing_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients that spread their probes over a day to stay below the usual limits."""
+    return probing_clients(spark, folder, dt.timedelta(hours=24), 3)
+
+
 # ----- spool -----------------------------------------------------------------------
 
 def read_spool_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,11 @@ def request_time(us: Column) -> Column:
     return F.timestamp_add("MICROSECOND", us.cast("bigint"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def micros(time: Column) -> Column:
+    """The microseconds that ``request_time`` turns into ``time``."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), time)
+
+
 def duration(us: Column) -> Column:
     """DAY TO SECOND interval of ``us`` microseconds, exact over the whole range of BIGINT.
 

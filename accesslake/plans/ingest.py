@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from accesslake import model as M
+from accesslake.functions.checks import request_time
 from accesslake.functions.jsonfields import iso_utc, json_string, json_text_object
 from accesslake.operators.classify import classify, typed_rows
 from accesslake.operators.entities import (
@@ -223,12 +224,18 @@ def ingest_lines(store: Store, lines: DataFrame, host_reports: DataFrame | None
     return ingest_batch(store, dedupe_deliveries(lines), host_reports)
 
 
-def stored_lines(store: Store, batches: list[int] | None = None, numbered: bool = False) -> DataFrame:
+def stored_lines(store: Store, batches: list[int] | None = None, numbered: bool = False,
+                 span_us: tuple[int, int] | None = None) -> DataFrame:
     """Stored lines with their texts: line_no (null for replayed and retried lines), host, the six texts and the fact columns.
 
     With ``numbered``, lines replayed by a stream keep their numbers below zero.
+    ``span_us`` asks for requests between two times, in microseconds since 1970, both included.
     """
-    named = with_texts(store.facts(batches), store.entities(), M.FACT_ID_TYPES.keys())
+    facts = store.facts(batches)
+    if span_us:
+        first, last = (request_time(F.lit(us)) for us in span_us)
+        facts = facts.where(F.col("request_date").between(F.to_date(first), F.to_date(last)) & F.col("request_time").between(first, last))
+    named = with_texts(facts, store.entities(), M.FACT_ID_TYPES.keys())
     number = F.col("line_no") if numbered else F.when(F.col("line_no") >= 0, F.col("line_no")).alias("line_no")
     return named.select(
         number, F.col("hostname").alias("host"), "virtual_host", "remoteip", "request_time", "method", "path",

@@ -118,8 +118,9 @@ def read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
     return found.select("source_file", "host", received.alias("received_at"), "position", F.col("line").cast("string").alias("line")).where(has_text(F.col("line")))
 
 
-def new_ranges(spark: SparkSession, folder: str, taken: DataFrame) -> DataFrame:
+def new_ranges(spark: SparkSession, folder: str, taken: DataFrame | None = None) -> DataFrame:
     """The ranges of complete lines in files of ``folder`` beyond what was ``taken`` (path, upto)."""
+    taken = spark.createDataFrame([], "path string, upto long") if taken is None else taken
     files = spark.createDataFrame(list_files(folder), "path string, host string, changed_us long, size long")
     begin = F.coalesce("upto", F.lit(0))
     grown = files.join(taken, "path", "left").where(F.col("size") > begin).select("path", "host", "changed_us", begin.alias("begin"), F.col("size").alias("end"))

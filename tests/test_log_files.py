@@ -2,11 +2,12 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from accesslake.plans import jobs
+from accesslake.plans import backfill, jobs
 from accesslake.plans.ingest import stored_lines
 from accesslake.plans.store import Store
 from accesslake.sources import logfiles
@@ -48,6 +49,25 @@ def test_files_that_grow_are_read_on(store, append):
     assert sorted(r["host"] for r in stored_lines(store).collect()) == ["web+02", "web+02", "web/03", "web01", "web01", "web01"]
 
 
+def test_backfill_stores_only_what_is_missing(spark, store, append, monkeypatch):
+    monkeypatch.setattr(backfill, "EQUAL_ROWS", 2)
+    no_query, other = GOOD.replace('""', '"?"'), GOOD.replace('"/p"', r'"/\x70"')
+    # one request is stored once but was logged six times, in two spellings; one is stored and in no file
+    logs = append("web01/old.log", f"{GOOD}\n{GOOD.replace('10.0.0.1', '10.0.0.9')}\njunk\n")
+    jobs.ingest_text_job(store, logs)
+    folder = os.path.dirname(logs) + "/full"
+    append("../full/web01/a.log", f"{GOOD}\n" * 4 + f"{other}\n{other}\n{no_query}\njunk\nnew junk\n")
+    append("../full/web02/a.log", f"{GOOD}\n{GOOD[:30]}")
+    added = backfill.backfill_job(store, folder)
+    assert Counter((r["host"], r["path"], r["query_string"]) for r in added.collect()) == {
+        ("web01", "/p", None): 5, ("web01", "/p", ""): 1, ("web02", "/p", None): 1}
+    bad = store.entities().where("type = 'unparsable_line'")
+    assert sorted(r["value"] for r in bad.collect()) == ["junk", "new junk"]
+    assert stored_lines(store).count() == 9
+    assert backfill.backfill_job(store, folder).count() == 0
+    assert jobs.ingest_text_job(store, folder)["lines_read"] == 0
+
+
 @pytest.mark.parametrize(("block", "part"), [(7, 10), (5, 64), (1 << 20, 3), (1 << 20, 1 << 20)])
 def test_every_line_is_read_once_however_files_are_cut(spark, append, monkeypatch, block, part):
     lines = [b"a", b"", b"bcdefghijklmnopqrstuvwxyz", b"\xff\xfe", b"12\r", b" ", b"last one"]
