@@ -21,9 +21,10 @@ from accesslake.operators import audit, details, enrich, entities as ent, hosts,
 from accesslake.operators.classify import classify, parse, typed_rows, where_once
 from accesslake.operators.retry import retry_backlog as backlog_top
 from accesslake.operators.view import access_log_view as star_view
-from accesslake.operators.view import facts_with_text
-from accesslake.plans import jobs
+from accesslake.operators.view import facts_with_text, with_texts
+from accesslake.plans import ageing, jobs, statistics
 from accesslake.plans.ingest import facts_with_agents, ingest_lines, stored_lines
+from accesslake.plans.merge import merge_store_job
 from accesslake.plans.store import Store
 from accesslake.session import new_work_dir, written
 from accesslake.sources.lines import deliveries, read_lines
@@ -37,6 +38,7 @@ VIEW_START = dt.datetime(2026, 2, 1, 0, 0, 0)
 VIEW_END = dt.datetime(2026, 2, 1, 6, 0, 0)
 RETENTION_AS_OF = dt.date(2026, 4, 16)
 RETENTION_DAYS = 61
+MASKING_DAYS = 30
 RETRY_BACKLOG_SIZE = 100
 RETRY_AT = dt.datetime(2026, 5, 16, 0, 0, 0)
 SEARCH_NEEDLE = "union"
@@ -468,3 +470,40 @@ def maintain_live_store(spark: SparkSession, folder: str) -> DataFrame:
     jobs.enrich_job(store, _t(spark, folder, "agent_lookups"))
     jobs.purge_job(store, RETENTION_AS_OF, RETENTION_DAYS)
     return facts_with_agents(store)
+
+
+# ----- old facts and other stores ----------------------------------------------------
+
+def mask_old_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored facts once clients of over 30 days ago are masked."""
+    store = _fresh_store(spark, folder, "mask", facts=True)
+    ageing.mask_clients_job(store, RETENTION_AS_OF, MASKING_DAYS)
+    return store.facts().select(*_t(spark, folder, "access_log").columns)
+
+
+def archive_expired_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The log lines into which expired facts were archived."""
+    store = _fresh_store(spark, folder, "archive", facts=True)
+    lines, _ = ageing.archive_job(store, f"{store.root}-files", RETENTION_AS_OF, RETENTION_DAYS)
+    return lines
+
+
+def long_term_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statistics of a store that took in new lines and was purged since they were begun."""
+    store = _fresh_store(spark, folder, "statistics", facts=True)
+    statistics.update_statistics_job(store)
+    ingest_lines(store, _t(spark, folder, "log_lines"), _t(spark, folder, "host_reports"))
+    statistics.update_statistics_job(store)
+    jobs.purge_job(store, RETENTION_AS_OF, RETENTION_DAYS)
+    return statistics.long_term_statistics(store)
+
+
+def merge_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """All facts with their texts once the store of a second collector, which took the log lines, is merged."""
+    store = _fresh_store(spark, folder, "main", facts=True)
+    other = Store.create(spark, new_work_dir(spark, "other"), _t(spark, folder, "entities").limit(0))
+    ingest_lines(other, _t(spark, folder, "log_lines"), _t(spark, folder, "host_reports"))
+    merge_store_job(store, other)
+    return with_texts(store.facts(), store.entities()).select(
+        "hostname", "virtual_host", "remoteip", "request_time", "method", "path", "query_string", "protocol", "status",
+        "size", "duration_us", "referrer", "user_agent", "content_type")

@@ -55,6 +55,21 @@ def _group_count(part: Column) -> Column:
     return F.when(part == "", F.lit(0)).otherwise(F.length(part) - F.length(F.regexp_replace(part, ":", "")) + 1)
 
 
+def network_text(addr: Column) -> Column:
+    """The network of a valid address, without prefix: an IPv4 address with 0 as its last
+    number, or the first 48 bits of an IPv6 address in RFC 5952 form."""
+    plain = F.lower(F.substring_index(addr, "/", 1))
+    # a dotted end lies outside the first 48 bits
+    v6 = F.regexp_replace(plain, r"[0-9]+(\.[0-9]+){3}$", "0:0")
+    left = F.array_remove(F.split(F.substring_index(v6, "::", 1), ":"), "")
+    right = F.when(F.instr(v6, "::") > 0, F.array_remove(F.split(F.substring_index(v6, "::", -1), ":"), "")).otherwise(
+        F.array().cast("array<string>"))
+    groups = F.concat(left, F.array_repeat(F.lit("0"), F.lit(8) - F.size(left) - F.size(right)), right)
+    head = F.regexp_replace(F.array_join(F.slice(groups, 1, 3), ":"), r"\b0+(?=[0-9a-f])", "")
+    short = F.concat(F.regexp_replace(head, r"(^|:)0(:0)*$", ""), F.lit("::"))
+    return F.when(F.instr(plain, ":") > 0, short).otherwise(F.regexp_replace(plain, r"[0-9]+$", "0"))
+
+
 def with_inet_text(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add column ``target``: the display form of address column ``source``.
 

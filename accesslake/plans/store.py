@@ -96,6 +96,10 @@ CONSUMED_SCHEMA = T.StructType([
 ])
 
 
+#: Commits whose facts are new to the store, rather than earlier ones written again.
+ADDING_KINDS = ("seed", "ingest", "merge")
+
+
 @dataclass(frozen=True)
 class Commit:
     batch: int
@@ -260,17 +264,17 @@ class Store:
     def purges(self) -> list[Commit]:
         """Purges that still matter, newest first: a later one with the same or a later cut-off covers an earlier one."""
         kept: list[Commit] = []
-        for c in reversed(self.data_commits()):
+        for c in reversed(self.commits()):
             if c.purged_before and (not kept or c.purged_before > kept[-1].purged_before):
                 kept.append(c)
         return kept
 
     def facts(self, batches: list[int] | None = None) -> DataFrame:
         """Stored facts (with line_no and batch). A purge hides the rows before its
-        cut-off that were stored before it; what is stored later stays visible."""
+        cut-off that were stored before it; what is stored with it or later stays visible."""
         df = self._read("facts", FACT_SCHEMA, batches)
         for c in self.purges():
-            df = df.where((F.col("batch") > c.batch) | (F.col("request_date") >= F.lit(c.purged_before).cast("date")))
+            df = df.where((F.col("batch") >= c.batch) | (F.col("request_date") >= F.lit(c.purged_before).cast("date")))
         return df
 
     def deliveries(self, batches: list[int] | None = None) -> DataFrame:
