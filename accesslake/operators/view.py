@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from accesslake import model as M
 from accesslake.functions.inet import with_inet_text
+from accesslake.operators.lookup import look_up
 
 VIEW_COLUMNS = (
     "hostname_id",
@@ -66,6 +67,18 @@ def with_texts(facts: DataFrame, entities: DataFrame, dims: Iterable[str] = ALL_
     return out
 
 
+def texts_by_part(facts: DataFrame, entities: DataFrame, also: dict[str, DataFrame] | None = None) -> DataFrame:
+    """``facts`` of a store (see ``Store.fact_parts``) with the text in place of each id; unlike ``with_texts`` it moves them only once.
+
+    For reading all texts of many facts. ``also`` names further columns of ids, each
+    with a table (id, found) of what replaces them.
+    """
+    dictionary = entities.where(F.col("type").isin(*M.FACT_ID_TYPES.values())).select("type", F.col("id").alias("key"), F.col("value").alias("found"))
+    for column, table in (also or {}).items():
+        dictionary = dictionary.unionByName(table.select(F.lit(column).alias("type"), F.col("id").alias("key"), "found"))
+    return look_up(facts.drop("batch", "request_date"), M.FACT_ID_TYPES | {column: column for column in also or {}}, dictionary)
+
+
 def access_log_view(facts: DataFrame, entities: DataFrame) -> DataFrame:
     """All 21 view columns, one row per fact row (repeats kept)."""
     out = with_inet_text(with_texts(facts, entities), "remoteip", "_remoteip_text")
