@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from accesslake import model as M
 from accesslake.functions.jsonfields import has_key, json_bigint, with_keys
 from accesslake.operators.entities import assign_ids
+from accesslake.operators.lookup import look_up
 from accesslake.plans.store import ADDING_KINDS, Store
 
 
@@ -47,7 +48,7 @@ def merge_store_job(store: Store, other: Store) -> int:
         raise ValueError(f"{other.root} was purged or rewritten after it was merged")
     if not later:
         return 0
-    facts = other.facts() if merged_to < 0 else other.facts([c.batch for c in later if c.kind in ADDING_KINDS])
+    facts = other.fact_parts(None if merged_to < 0 else [c.batch for c in later if c.kind in ADDING_KINDS])
     b = store.next_batch()
     with store.scratch() as scratch:
         _matched(store, other).write.parquet(f"{scratch}/ids")
@@ -64,9 +65,8 @@ def merge_store_job(store: Store, other: Store) -> int:
         store.write_entities(entries.where("is_new"), b)
         store.write_changes(entries.where("not is_new").withColumn("deleted", F.lit(False)), b)
 
-        for column, kind in M.FACT_ID_TYPES.items():
-            pairs = ids.where(F.col("type") == kind).select(F.col("old_id").alias(column), F.col("id").alias("_id"))
-            facts = facts.join(pairs, column, "left").drop(column).withColumnRenamed("_id", column)
+        matched = ids.select("type", F.col("old_id").alias("key"), F.col("id").alias("found"))
+        facts = look_up(facts.drop("line_no", "batch", "request_date"), M.FACT_ID_TYPES, matched)
         # line numbers of another collector mean nothing here
         store.write_facts(facts.withColumn("line_no", F.lit(None).cast("bigint")), b)
         added = store.facts([b]).count()

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from accesslake.operators.lookup import PART, file_part, look_up
 from accesslake.plans import ingest
+from accesslake.plans.merge import merge_store_job
 from accesslake.plans.store import Store
 from helpers import lines_frame
 from test_plans import formatted
@@ -71,3 +73,13 @@ def test_new_facts_move_once_to_get_their_ids(spark, workdir, monkeypatch, unbro
     seen = written_facts(monkeypatch)
     some_store(spark, workdir)
     assert moves(spark, seen[-1], "remoteip") == 1
+
+
+def test_merged_facts_move_once(spark, workdir, monkeypatch, unbroadcast):
+    other = some_store(spark, f"{workdir}/other")
+    main = Store.create(spark, f"{workdir}/main", spark.createDataFrame([(3, "path", "/2", None)], ENTITIES))
+    seen = written_facts(monkeypatch)
+    assert merge_store_job(main, other) == 6
+    assert moves(spark, seen[-1], "remoteip") == 1
+    assert [r[1:] for r in sorted(texts(main), key=lambda r: r[2])] == [r[1:] for r in WANT]
+    assert main.facts().where(F.col("path") == 3).count() == 2
