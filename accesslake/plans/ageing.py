@@ -17,7 +17,8 @@ from accesslake.functions.checks import micros
 from accesslake.functions.inet import is_inet, network_text
 from accesslake.operators import retention
 from accesslake.operators.classify import classify, typed_columns
-from accesslake.operators.view import with_texts
+from accesslake.operators.lookup import PART
+from accesslake.operators.view import texts_by_part
 from accesslake.plans.store import FACT_SCHEMA, Store
 from accesslake.session import written
 
@@ -53,11 +54,11 @@ def _quoted(text: Column, none: str | None = None) -> Column:
 
 
 def log_lines_of(facts: DataFrame, entities: DataFrame) -> DataFrame:
-    """Every fact as the log line it came from: stored (the fact), host, log_date, line, restorable.
+    """Every fact (see ``Store.fact_parts``) as the log line it came from: stored (the fact), host, log_date, line, restorable.
 
     A line is restorable if it has a host and parsing it gives the same values again.
     """
-    named = with_texts(facts.select(F.struct(*FACT_COLUMNS).alias("stored"), *FACT_COLUMNS), entities)
+    named = texts_by_part(facts.select(PART, F.struct(*FACT_COLUMNS).alias("stored"), *FACT_COLUMNS), entities)
     query = F.coalesce(_quoted(F.concat(F.lit("?"), F.col("query_string"))), F.lit('""'))
     line = F.concat_ws(
         " ", "virtual_host", "remoteip", micros(F.col("request_time")), "method", _quoted(F.col("path")), query, "protocol",
@@ -81,7 +82,7 @@ def archive_job(store: Store, folder: str, as_of: dt.date, days_to_keep: int) ->
     restore, which stay in the store.
     """
     b = store.next_batch()
-    old = retention.expired(store.facts(), as_of, days_to_keep)
+    old = retention.expired(store.fact_parts(), as_of, days_to_keep)
     lines = written(log_lines_of(old, store.entities()), "log-lines")
     archived, left = lines.where("restorable"), lines.where("not restorable").select("stored.*")
     # a host's lines of one day go to one file, unless adaptive execution splits a busy host

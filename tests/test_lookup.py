@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslake.operators.lookup import PART, file_part, look_up
 from accesslake.plans import ingest
+from accesslake.plans.ageing import log_lines_of
 from accesslake.plans.merge import merge_store_job
 from accesslake.plans.store import Store
 from helpers import lines_frame
@@ -56,6 +57,13 @@ def test_reading_all_texts_moves_the_facts_once(spark, workdir, unbroadcast):
     assert texts(store) == WANT
 
 
+def test_archived_facts_move_once(spark, workdir, unbroadcast):
+    store = some_store(spark, workdir)
+    lines = log_lines_of(store.fact_parts(), store.entities())
+    assert moves(spark, lines, "remoteip") == 1
+    assert sorted(r["line"] for r in lines.where("restorable").collect()) == [LINE.format(i, i % 3, i, i % 2) for i in range(6)]
+
+
 @pytest.mark.parametrize("distinct", [True, False])
 def test_texts_are_told_apart_whether_or_not_hashes_clash(spark, workdir, monkeypatch, distinct):
     monkeypatch.setattr(ingest, "distinct_hashes", lambda entities: distinct)
