@@ -39,6 +39,20 @@ def deliveries(lines: DataFrame) -> DataFrame:
     return non_blank(lines).dropDuplicates(["line_no"])
 
 
+def single_deliveries(lines: DataFrame, path: str) -> DataFrame:
+    """``lines`` with one row per ``line_no``, as from ``dropDuplicates``, for tables too large to move whole.
+
+    First only the numbers meet. Those that came more than once are written to ``path``;
+    while they are few, Spark sends them to the lines, and just their lines are moved.
+    """
+    again = lines.groupBy("line_no").count().where("count > 1").select(F.col("line_no").alias("_again"))
+    # this version of the format keeps sorted numbers as small differences
+    again.sortWithinPartitions("_again").write.option("parquet.writer.version", "PARQUET_2_0").parquet(path)
+    again = lines.sparkSession.read.schema(again.schema).parquet(path)
+    same = F.col("line_no").eqNullSafe(F.col("_again"))
+    return lines.join(again, same, "left_anti").union(lines.join(again, same, "left_semi").dropDuplicates(["line_no"]))
+
+
 def stream_lines(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
     """Parquet files of log-line rows arriving under ``path``, as an unbounded stream.
 
