@@ -135,19 +135,30 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("n_shingles", "bitmap", "choices")))
     sets = written(sets, "join-classes")
     linked = lambda links: components(links).select(F.col("node").alias("member"), "component")
-    labelled = lambda groups, *columns: _dealt(sets.join(groups, F.col("doc") == F.col("member"), "left").select(
-        "doc", "choices", F.coalesce("component", "doc").alias("label"), *columns))
+    labelled = lambda rows, groups: rows.join(groups, F.col("doc") == F.col("member"), "left").select(
+        *rows.columns, F.coalesce("component", "doc").alias("label"))
+    described_sets = sets.select("doc", "n_shingles", "bitmap")
 
-    # the documents of crowded trees are first compared with one of them
+    # most trees hold a single document, which has nothing to be compared with
     dealt = _dealt(sets.select("doc", "choices"))
-    crowded = written(dealt.groupBy(F.col("tree").alias("crowd")).agg(F.count("*").alias("size"), F.min("doc").alias("centre")).where(F.col("size") > CROWD), "join-crowds")
+    shared = dealt.groupBy(F.col("tree").alias("shared")).agg(F.count("*").alias("size"), F.min("doc").alias("centre")).where("size > 1")
+    shared = written(shared, "join-shared")
+
+    # the documents of crowded trees are first compared with one of them
+    crowded = shared.where(F.col("size") > CROWD).withColumnRenamed("shared", "crowd")
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    if not crowded.isEmpty():
+    has_crowds = not crowded.isEmpty()
+    if has_crowds:
         around = dealt.join(crowded, F.col("tree") == F.col("crowd")).where("doc <> centre").select("doc", F.col("centre").alias("partner")).distinct()
         links = written(confirm(around, _texts_of(docs, around.select("doc"), around.select("partner")), words, similarity), "join-first-links")
     groups = linked(links)
-    own = crowded.join(groups, F.col("centre") == F.col("member"), "left").select("crowd", F.coalesce("component", "centre").alias("own"))
-    found = written(_walked(_spread(labelled(groups, "n_shingles", "bitmap"), own), SignatureTree.links, percent, ["a", "b"]), "join-pairs")
+    # bitmaps are large and join the rows last
+    rows = _dealt(labelled(sets.select("doc", "choices"), groups)).join(shared, F.col("tree") == F.col("shared"), "left_semi")
+    rows = written(rows, "join-trees")
+    if has_crowds:
+        own = crowded.join(groups, F.col("centre") == F.col("member"), "left").select("crowd", F.coalesce("component", "centre").alias("own"))
+        rows = written(_spread(rows, written(own, "join-crowds")), "join-spread")
+    found = written(_walked(rows.join(described_sets, "doc"), SignatureTree.links, percent, ["a", "b"]), "join-pairs")
 
     texts = _texts_of(docs, *(pairs.select(end) for pairs in (found, links) for end in "ab"))
     confirmed = confirm(found.select(F.col("a").alias("doc"), F.col("b").alias("partner")), texts, words, similarity)
@@ -158,10 +169,9 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     ends = lambda df: df.select("*", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
     doubtful = written(ends(found).join(ends(confirmed).select("low", "high"), ["low", "high"], "left_anti").select(F.col("tree").alias("again")).distinct(), "join-doubts")
     if not doubtful.isEmpty():
-        rows = _spread(labelled(groups), own).join(doubtful, F.col("tree") == F.col("again"), "left_semi")
-        rows = written(rows, "join-again").join(sets.select("doc", "n_shingles", "bitmap"), "doc")
-        left = _walked(rows, SignatureTree.undecided, percent, ["doc"]).join(groups, F.col("doc") == F.col("member"), "left")
-        left = written(left.select(F.col("tree").alias("node"), "doc", F.coalesce("component", "doc").alias("group")), "join-left")
+        again = written(rows.select("tree", "doc").join(doubtful, F.col("tree") == F.col("again"), "left_semi"), "join-again")
+        left = _walked(labelled(again, groups).join(described_sets, "doc"), SignatureTree.undecided, percent, ["doc"])
+        left = written(labelled(left, groups).select(F.col("tree").alias("node"), "doc", F.col("label").alias("group")), "join-left")
         groups = linked(links.union(compare_all(left, texts, words, similarity)))
     members = sets.join(groups, F.col("doc") == F.col("member"), "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
     return described.select("doc_id", "n_shingles", "digest").join(members, "digest", "left").select(

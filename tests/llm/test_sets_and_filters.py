@@ -65,6 +65,15 @@ def test_similar_groups_match_brute_force(make_docs, monkeypatch, crowd):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == linked(texts, 4, 85)
 
 
+def test_only_trees_of_several_documents_are_walked(make_docs, monkeypatch):
+    walk, walked = set_join._walked, []
+    monkeypatch.setattr(set_join, "_walked", lambda rows, *args: walked.append(rows) or walk(rows, *args))
+    # made up for the test: two versions of one text among texts that have nothing in common
+    texts = [" ".join(f"d{i}w{k}" for k in range(60)) for i in range(30)]
+    similar_groups(make_docs([(i, t, "en", "a") for i, t in enumerate([*texts, f"{texts[0]} more"])])).collect()
+    assert walked and {r["doc"] for rows in walked for r in rows.collect()} == {0, 30}
+
+
 def test_a_tree_finds_every_similar_pair():
     r = np.random.default_rng(1)
     sets = [r.integers(0, 2**63, 60, np.uint64) for _ in range(90)]
