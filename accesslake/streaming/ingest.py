@@ -94,6 +94,8 @@ def start_ingest(lines: DataFrame, store: Store, checkpoint: str, host_reports:
             except Exception:
                 LOG.exception("micro-batch %d is parked, but the store could not record it", epoch)
 
+    if park_to is None:  # only spool files need it, and repeats are dropped by moving whole lines
+        lines = lines.drop("source_file")
     writer = deduplicated(lines).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "10 seconds")

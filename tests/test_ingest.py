@@ -11,6 +11,7 @@ from accesslake.plans.jobs import rerun_added
 from accesslake.plans.store import Store
 from accesslake.sources.lines import deliveries, stream_lines
 from accesslake.sources.tables import read_table
+from accesslake.streaming import ingest
 from accesslake.streaming.ingest import start_ingest
 from helpers import lines_frame
 
@@ -100,6 +101,17 @@ def test_stream_goes_on_after_another_job_and_after_a_stop_past_the_commit(spark
     assert sorted(r["line_no"] for r in stored_lines(store.refresh()).collect()) == [1, 2, 3, 4]
 
 
+def test_a_stream_moves_source_files_only_to_park_them(spark, workdir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ingest, "deduplicated", lambda lines, drop=ingest.deduplicated: seen.append(lines.columns) or drop(lines))
+    frame = lines_frame(spark, ["not a log line"])
+    frame.write.parquet(f"{workdir}/lines")
+    store = Store.create(spark, f"{workdir}/store", spark.createDataFrame([], "id long, value string, type string, detail string"))
+    for name, spool in (("plain", None), ("parking", f"{workdir}/spool")):
+        ingest.start_ingest(stream_lines(spark, f"{workdir}/lines", frame.schema), store, f"{workdir}/{name}", stream=name, park_to=spool).awaitTermination()
+    assert ["source_file" in columns for columns in seen] == [False, True]
+
+
 def test_batch_interrupted_before_commit_is_redone_with_the_same_ids(spark, small):
     from accesslake.session import new_work_dir
 
