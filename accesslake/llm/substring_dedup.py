@@ -4,18 +4,20 @@ A byte goes when a string of ``length`` bytes around it also starts anywhere
 else. Comparing all suffixes of a corpus would move it many times over, so
 suffixes are first dealt out by content: of the short strings inside a window
 of ``length`` bytes, the one with the smallest hash is the window's key. Equal
-windows have equal keys. Only windows whose key occurs in more than one place
-travel, and each task finds repeated windows among those it gets by
+windows have equal keys. Runs of windows whose key occurs in more than one place
+are compared by a hash first. Only where different ones have the same key, one of
+each kind travels, and each task finds repeated windows among those it gets by
 deep-shallow suffix sorting.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslake.llm.near_dedup import _groups
@@ -29,6 +31,8 @@ GRAM = 24
 RUN = 512
 #: Bytes that a task sorts at a time.
 BATCH = 4 << 20
+#: Bits of the largest bitmap that is sent to all tasks (32 MB).
+SIEVE = 1 << 28
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,49 +85,83 @@ def _bytes(value: str | None) -> bytes:
     return (value or "").encode("utf-8", "replace")
 
 
-def _key_places(docs: DataFrame, length: int) -> DataFrame:
-    """A row (doc_id, start, windows, key, recurs) for every run of windows."""
+def _sieve(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of the uniform numbers in ``hashes`` (hash). It holds at most ``SIEVE`` bits; the fuller it is, the more other numbers pass."""
+    bits = min(SIEVE, 1 << max(15, (16 * hashes.count()).bit_length()))
+    place = F.col("hash").bitwiseAND(F.lit(bits - 1))
+    blocks = hashes.select(F.shiftright(place, 15).alias("block"), place.bitwiseAND(F.lit(32_767)).alias("bit")).repartition("block")
+    sieve = np.zeros((bits >> 15, 4_096), np.uint8)
+    for row in blocks.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap")).collect():
+        sieve[row["block"]] = np.frombuffer(row["bitmap"], np.uint8)
+    return sieve.reshape(-1)
+
+
+def _passing(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes.view(np.uint64) & np.uint64(8 * len(sieve) - 1)
+    return (sieve[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _shared_keys(docs: DataFrame, length: int) -> DataFrame:
+    """The keys (hash) of windows that may occur more than once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
-                rows = batch.slice(low, 256)
-                runs = [window_runs(_bytes(x), length) for x in rows["text"].to_pylist()]
-                ids = np.repeat(rows["doc_id"].to_numpy(zero_copy_only=False), [len(r[0]) for r in runs])
-                starts, counts, keys, recurs = (np.concatenate(x) for x in zip(*runs, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(starts), pa.array(counts.astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(recurs)],
-                    ["doc_id", "start", "windows", "key", "recurs"])
+                runs = [window_runs(_bytes(x), length) for x in batch["text"].slice(low, 256).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([r[2] for r in runs]).view(np.int64)), pa.array(np.concatenate([r[3] for r in runs]))],
+                                                 ["hash", "recurs"])
 
-    return docs.where(F.col("doc_id").isNotNull()).mapInArrow(find, "doc_id long, start long, windows int, key long, recurs boolean")
+    # a run repeats itself only where the string behind its key recurs
+    keys = docs.select("text").mapInArrow(find, "hash long, recurs boolean").groupBy("hash").agg(F.count("*").alias("places"), F.max("recurs").alias("recurs"))
+    return written(keys.where("places > 1 or recurs").select("hash"), "window-keys")
 
 
-def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """Ranges (doc_id, start, end) of bytes covered by windows that occur more than once; they may overlap."""
-    places = written(_key_places(docs, length), "window-keys")
-    # a run repeats itself only where the string behind its key recurs
-    keys = written(places.groupBy("key").agg(F.count("*").alias("places"), F.max("recurs").alias("recurs"))
-                   .where("places > 1 or recurs").select("key"), "window-groups")
-    wanted = places.join(keys, "key").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key")).alias("runs"))
-    joined = docs.join(wanted.withColumnRenamed("doc_id", "of"), F.col("doc_id") == F.col("of")).select("doc_id", "text", "runs")
+def shared_parts(docs: DataFrame, length: int) -> DataFrame:
+    """The runs of windows whose key occurs elsewhere, and a few others: doc_id, start, windows, key, recurs, and part (their bytes) with its hash kind."""
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(_shared_keys(docs, length)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = batch["runs"]
-            first, *columns = runs.offsets.to_numpy(), *(runs.values.field(i).to_numpy() for i in range(3))
-            for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
-                begins, windows, keys = (c[first[i]:first[i + 1]] for c in columns)
-                data = _bytes(batch["text"][i].as_py())
-                parts = [data[a:a + n + length - 1] for a, n in zip(begins.tolist(), windows.tolist(), strict=True)]
-                # of several texts under one doc_id, the shorter ones end before some places
-                rows = pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(parts), doc_id)), pa.array(keys), pa.array(begins), pa.array(parts, pa.binary())],
-                    ["doc_id", "key", "start", "part"])
-                yield rows.filter(pa.array([len(x) >= length for x in parts], pa.bool_()))
-
-    # equal strings of a key are counted where they are, and one of each kind goes on to be sorted
-    parts = written(joined.mapInArrow(cut, "doc_id long, key long, start long, part binary").withColumn("kind", F.md5("part")), "window-parts")
-    kinds = parts.groupBy("key", "kind").agg(F.count("*").alias("copies"), F.first("part").alias("part"))
+            for low in range(0, batch.num_rows, 256):
+                rows, found, parts = batch.slice(low, 256), [], []
+                for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"], strict=True):
+                    data = _bytes(text.as_py())
+                    runs = window_runs(data, length)
+                    begins, windows, keys, recurs = (column[_passing(sieve.value, runs[2])] for column in runs)
+                    found.append((np.full(len(begins), doc_id), begins, windows, keys.view(np.int64), recurs))
+                    parts += [data[a:a + n + length - 1] for a, n in zip(begins.tolist(), windows.tolist(), strict=True)]
+                kinds = np.frombuffer(b"".join(hashlib.blake2b(x, digest_size=8).digest() for x in parts), np.int64)
+                yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(x)) for x in zip(*found, strict=True)), pa.array(kinds), pa.array(parts, pa.binary())],
+                                                 ["doc_id", "start", "windows", "key", "recurs", "kind", "part"])
+
+    parts = docs.mapInArrow(cut, "doc_id long, start long, windows long, key long, recurs boolean, kind long, part binary")
+    return written(parts, "window-parts", compression="zstd")
+
+
+def part_kinds(parts: DataFrame) -> DataFrame:
+    """The different strings among ``parts``: key, kind, copies, first (doc_id and start of one of them), and whether it may share windows with others or itself."""
+    kinds = parts.groupBy("key", "kind").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"), F.max("recurs").alias("recurs"))
+    same_key = Window.partitionBy("key")
+    partly = (F.count("*").over(same_key) > 1) | (F.col("recurs") & (F.col("copies") == 1))
+    return written(kinds.select("key", "kind", "copies", "first", partly.alias("partly")).where("partly or copies > 1"), "window-kinds")
+
+
+def parts_to_sort(parts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """One of each kind (key, kind, part) that may share windows with others, and a few more. The rest of the bytes stay where they are."""
+    place = lambda *at: F.xxhash64("key", "kind", *at).alias("hash")
+    sieve = parts.sparkSession.sparkContext.broadcast(_sieve(kinds.where("partly").select(place("first.doc_id", "first.start"))))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["key", "kind", "part"]).filter(pa.array(_passing(sieve.value, batch["hash"].to_numpy())))
+
+    return parts.select("key", "kind", "part", place("doc_id", "start")).mapInArrow(sift, "key long, kind long, part binary")
+
+
+def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
+    """Ranges (doc_id, start, end) of bytes covered by windows that occur more than once; they may overlap."""
+    parts = shared_parts(docs.where(F.col("doc_id").isNotNull()), length)
+    kinds = part_kinds(parts)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -136,34 +174,33 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
         if held:
             yield _ranges(pa.concat_tables(held), length)
 
-    found = kinds.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "key long, kind string, low long, high long")
-    found = written(found.groupBy("key", "kind").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "repeated-kinds")
-    return parts.drop("part").join(found, ["key", "kind"]).select("doc_id", "start", F.inline("ranges")).select(
-        "doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
-
-
-def _ranges(kinds: pa.Table, length: int) -> pa.RecordBatch:
-    """The repeated ranges (low, high) of each string among whole key groups of different strings.
-
-    A string with several copies is repeated from end to end. It is still sorted
-    with the others of its key, if there are any.
-    """
-    keys, strings, copies = kinds["key"].to_numpy(), kinds["part"].to_pylist(), kinds["copies"].to_numpy()
-    alone = np.unique(keys, return_counts=True)[1][np.unique(keys, return_inverse=True)[1]] == 1
-    found = [(i, 0, len(strings[i])) for i in np.flatnonzero(copies > 1).tolist()]
-    chosen = np.flatnonzero(~alone | (copies == 1))
-    if len(chosen):
-        sizes = np.array([len(strings[i]) for i in chosen.tolist()])
-        begins = np.cumsum(sizes) - sizes
-        windows = sizes - length + 1
-        firsts = np.cumsum(windows) - windows
-        starts = np.arange(int(windows.sum())) + np.repeat(begins - firsts, windows)
-        marks = repeated(words_of(b"".join(strings[i] for i in chosen.tolist())), starts, length)
-        for i in np.flatnonzero(np.add.reduceat(marks, firsts) * (copies[chosen] == 1)).tolist():
-            low, high = _spans(marks[firsts[i]:firsts[i] + windows[i]], length)
-            found += [(int(chosen[i]), a, b) for a, b in zip(low.tolist(), high.tolist(), strict=True)]
-    rows, low, high = (np.array(x, np.int64) for x in (zip(*found, strict=True) if found else [[]] * 3))
-    return pa.RecordBatch.from_arrays([pa.array(keys[rows]), kinds["kind"].combine_chunks().take(pa.array(rows)), pa.array(low), pa.array(high)], ["key", "kind", "low", "high"])
+    found = parts_to_sort(parts, kinds).repartition("key").sortWithinPartitions("key").mapInArrow(sort, "key long, kind long, low long, high long")
+    at = lambda column: (F.col("first.start") + F.col(column))
+    some = found.join(kinds.where("copies = 1"), ["key", "kind"]).select("first.doc_id", at("low").alias("start"), at("high").alias("end"))
+    # a string with several copies is repeated from end to end
+    whole = parts.join(kinds.where("copies > 1").select("key", "kind"), ["key", "kind"]).select(
+        "doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+    return some.union(whole)
+
+
+def _ranges(parts: pa.Table, length: int) -> pa.RecordBatch:
+    """The ranges (low, high) of each string that it shares with others of its key or that it holds twice. ``parts`` has all strings of its keys."""
+    once = np.unique(np.stack([parts["key"].to_numpy(), parts["kind"].to_numpy()]), axis=1, return_index=True)[1]
+    parts = parts.take(pa.array(once))
+    strings = parts["part"].to_pylist()
+    sizes = np.array([len(x) for x in strings])
+    begins = np.cumsum(sizes) - sizes
+    windows = sizes - length + 1
+    firsts = np.cumsum(windows) - windows
+    starts = np.arange(int(windows.sum())) + np.repeat(begins - firsts, windows)
+    marks = repeated(words_of(b"".join(strings)), starts, length)
+    found = []
+    for i in np.flatnonzero(np.add.reduceat(marks, firsts)).tolist():
+        low, high = _spans(marks[firsts[i]:firsts[i] + windows[i]], length)
+        found += [(i, a, b) for a, b in zip(low.tolist(), high.tolist(), strict=True)]
+    rows, low, high = np.array(found, np.int64).reshape(-1, 3).T
+    names = parts.select(["key", "kind"]).take(pa.array(rows)).combine_chunks()
+    return pa.RecordBatch.from_arrays([names["key"].combine_chunks(), names["kind"].combine_chunks(), pa.array(low), pa.array(high)], ["key", "kind", "low", "high"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:

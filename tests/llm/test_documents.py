@@ -19,7 +19,7 @@ from accesslake.llm.mixing import mix_sources, take_mix, targets
 from accesslake.llm.near_dedup import drop_near_copies, near_duplicates
 from accesslake.llm.packing import pack_documents
 from accesslake.llm.sharding import assign_shards
-from accesslake.llm.substring_dedup import remove_repeats
+from accesslake.llm.substring_dedup import part_kinds, parts_to_sort, remove_repeats, shared_parts
 from accesslake.llm.token_files import read_tokens, token_digests, write_tokens
 from accesslake.llm.tokens import encoder, tokenizer_file
 
@@ -219,6 +219,13 @@ def test_a_passage_in_thousands_of_documents(make_docs):
     assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == want
 
 
+def test_bytes_of_equal_passages_stay_where_they_are(make_docs):
+    texts = [prose(1, 200)] * 40 + [prose(i, 200) for i in range(2, 9)]
+    parts = shared_parts(make_docs([(i, t, "en", "a") for i, t in enumerate(texts)]), 100)
+    assert parts.count() >= 40
+    assert parts_to_sort(parts, part_kinds(parts)).count() == 0
+
+
 def test_repeats_of_odd_rows(odd_docs):
     rows = remove_repeats(odd_docs, 60).collect()
     kept = {r["doc_id"]: len(r["kept"]) for r in rows}
