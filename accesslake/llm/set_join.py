@@ -139,25 +139,26 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
         *rows.columns, F.coalesce("component", "doc").alias("label"))
     described_sets = sets.select("doc", "n_shingles", "bitmap")
 
-    # most trees hold a single document, which has nothing to be compared with
+    # most trees hold a single document, which has nothing to be compared with; the others are written, as several steps need them
     dealt = _dealt(sets.select("doc", "choices"))
     shared = dealt.groupBy(F.col("tree").alias("shared")).agg(F.count("*").alias("size"), F.min("doc").alias("centre")).where("size > 1")
     shared = written(shared, "join-shared")
+    rows = written(dealt.join(shared, F.col("tree") == F.col("shared"), "left_semi"), "join-trees")
 
     # the documents of crowded trees are first compared with one of them
     crowded = shared.where(F.col("size") > CROWD).withColumnRenamed("shared", "crowd")
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     has_crowds = not crowded.isEmpty()
     if has_crowds:
-        around = dealt.join(crowded, F.col("tree") == F.col("crowd")).where("doc <> centre").select("doc", F.col("centre").alias("partner")).distinct()
+        around = rows.join(crowded, F.col("tree") == F.col("crowd")).where("doc <> centre").select("doc", F.col("centre").alias("partner")).distinct()
+        around = written(around, "join-around")
         links = written(confirm(around, _texts_of(docs, around.select("doc"), around.select("partner")), words, similarity), "join-first-links")
     groups = linked(links)
-    # bitmaps are large and join the rows last
-    rows = _dealt(labelled(sets.select("doc", "choices"), groups)).join(shared, F.col("tree") == F.col("shared"), "left_semi")
-    rows = written(rows, "join-trees")
+    rows = labelled(rows, groups)
     if has_crowds:
         own = crowded.join(groups, F.col("centre") == F.col("member"), "left").select("crowd", F.coalesce("component", "centre").alias("own"))
         rows = written(_spread(rows, written(own, "join-crowds")), "join-spread")
+    # bitmaps are large and join the rows last
     found = written(_walked(rows.join(described_sets, "doc"), SignatureTree.links, percent, ["a", "b"]), "join-pairs")
 
     texts = _texts_of(docs, *(pairs.select(end) for pairs in (found, links) for end in "ab"))

@@ -74,6 +74,27 @@ def test_only_trees_of_several_documents_are_walked(make_docs, monkeypatch):
     assert walked and {r["doc"] for rows in walked for r in rows.collect()} == {0, 30}
 
 
+def test_crowded_trees_do_not_deal_documents_again(make_docs, monkeypatch):
+    deal, dealt = set_join._dealt, make_docs([]).sparkSession.sparkContext.accumulator(0)
+
+    def counted(sets):
+        def count(batches):
+            for batch in batches:
+                dealt.add(batch.num_rows)
+                yield batch
+        rows = deal(sets)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(set_join, "_dealt", counted)
+    docs, found = make_docs([(i, t, "en", "a") for i, t in enumerate(versions())]), []
+    for crowd in (4000, 16):
+        monkeypatch.setattr(set_join, "CROWD", crowd)
+        before = dealt.value
+        similar_groups(docs, words=4, similarity=0.85).collect()
+        found.append(dealt.value - before)
+    assert found[0] == found[1] > 0
+
+
 def test_a_tree_finds_every_similar_pair():
     r = np.random.default_rng(1)
     sets = [r.integers(0, 2**63, 60, np.uint64) for _ in range(90)]
